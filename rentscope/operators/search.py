@@ -157,9 +157,17 @@ def pagination_cutoff(search_pages: DataFrame, marker: str = LISTING_MARKER, bas
 class SearchCrawl:
     """The accepted pages of stored search results and what derives from them."""
 
-    def __init__(self, search_pages: DataFrame, marker: str = LISTING_MARKER, base: str = BASE_URL):
+    def __init__(
+        self,
+        search_pages: DataFrame,
+        marker: str = LISTING_MARKER,
+        base: str = BASE_URL,
+        sizes: DataFrame | None = None,
+    ):
+        """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset."""
         self.search_pages = search_pages
-        self.pages = page_table(parse_search_pages(search_pages, marker, base), page_sizes(search_pages))
+        sizes = page_sizes(search_pages) if sizes is None else sizes
+        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes)
         self.stops = cutoffs(self.pages)
 
     def accepted_pages(self) -> DataFrame:
