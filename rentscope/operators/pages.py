@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import address as addr
+from rentscope.functions.arrays import spread
 from rentscope.functions.html import listing_fields_udf
 from rentscope.params import ADDRESS_SELECTOR, INCLUDED_TITLE, PRICE_SELECTOR, SQFT_LABEL
 
@@ -86,7 +87,7 @@ def parsed_pages(
     sqft_text, included.
     """
     fields = listing_fields_udf(address_selector, price_selector, sqft_label, included_title)
-    ok = listing_pages.where(usable(listing_pages))
+    ok = spread(listing_pages.where(usable(listing_pages)))
     extracted = ok.select("run_id", "url", "fetched_at", fields(F.col("html")).alias("f"))
     chosen = extracted.groupBy(*PAIR).agg(
         F.max_by(F.struct("fetched_at", "f"), F.col("fetched_at")).alias("c")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.functions.arrays import explode_rows
+from rentscope.functions.arrays import explode_rows, spread
 from rentscope.functions.html import page_hrefs
 from rentscope.params import BASE_URL, LISTING_MARKER
 
@@ -49,7 +49,7 @@ def parse_search_pages(
     Only fetched rows are parsed; ``urls`` is NULL for the others.
     """
     fetched = is_success(F.col("http_status")) & F.col("html").isNotNull()
-    rows = search_pages.select(
+    rows = spread(search_pages).select(
         *PAGE_KEY,
         F.coalesce(fetched, F.lit(False)).alias("fetched"),
         F.when(fetched, F.col("html")).alias("html"),
@@ -167,7 +167,9 @@ class SearchCrawl:
         """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset."""
         self.search_pages = search_pages
         sizes = page_sizes(search_pages) if sizes is None else sizes
-        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes)
+        # Page-level rows (links only, no HTML) feed several branches; keep
+        # them so every page is parsed once. Lost partitions are recomputed.
+        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes).persist()
         self.stops = cutoffs(self.pages)
 
     def accepted_pages(self) -> DataFrame:
@@ -211,7 +213,7 @@ def link_extract(search_pages: DataFrame, marker: str = LISTING_MARKER, base: st
 
 def url_resolve(search_pages: DataFrame, marker: str = LISTING_MARKER, base: str = BASE_URL) -> DataFrame:
     """Distinct listing hrefs on successful search pages, with the URL each resolves to."""
-    pages = search_pages.where(is_success(F.col("http_status")) & F.col("html").isNotNull())
+    pages = spread(search_pages.where(is_success(F.col("http_status")) & F.col("html").isNotNull()))
     hrefs = explode_rows(pages, marker_hrefs(F.col("html"), marker), "href").distinct()
     return hrefs.select("href", resolve_url(F.col("href"), base).alias("url"))
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.arrays import explode_rows
+from rentscope.functions.arrays import explode_rows, spread
 from rentscope.params import ITINERARY_CAP, NON_TRANSIT_MODES
 
 TRIP_KEY = ["from_lat", "from_lon", "to_lat", "to_lon", "depart_at"]
@@ -75,7 +75,7 @@ def parse_plans(plan_responses: DataFrame) -> DataFrame:
     itineraries) or ``plan``.
     """
     v = F.try_parse_json(F.col("body"))
-    df = plan_responses.withColumn("_v", v)
+    df = spread(plan_responses).withColumn("_v", v)
     data = _get(F.col("_v"), "$.data", "variant")
     plan = _get(F.col("_v"), "$.data.plan", "variant")
     itins = _get(F.col("_v"), "$.data.plan.itineraries", "array<variant>")

@@ -477,3 +477,13 @@ def replay_state_history(spark: SparkSession, d: str) -> DataFrame:
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     r = Replay(Crawl(spark, d))
     return replay.run_counts(r.iv, r.snapshots, r.order.df)
+
+
+def run_incremental(spark: SparkSession, d: str) -> DataFrame:
+    """One full run (the earliest) over the saved state; writes a state version and the Live export."""
+    from rentscope.plans.incremental import run_incremental as run
+
+    c = Crawl(spark, d)
+    root = new_job_dir(spark, "run")
+    result = run(spark, c.t, c, f"{root}/state", f"{root}/live_csv")
+    return result.counts
