@@ -487,3 +487,39 @@ def run_incremental(spark: SparkSession, d: str) -> DataFrame:
     root = new_job_dir(spark, "run")
     result = run(spark, c.t, c, f"{root}/state", f"{root}/live_csv")
     return result.counts
+
+
+# -- streams over the stored page tables ------------------------------------------------------
+
+
+def fetch_health_windows(spark: SparkSession, d: str) -> DataFrame:
+    from rentscope.streaming import streams
+
+    return streams.fetch_health_windows(spark, table_path(d, "listing_pages"), new_job_dir(spark, "fetch_health"))
+
+
+def page_ingest_stream(spark: SparkSession, d: str) -> DataFrame:
+    from rentscope.streaming import streams
+
+    return streams.page_ingest_stream(spark, table_path(d, "listing_pages"), new_job_dir(spark, "page_ingest"))
+
+
+def listing_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    from rentscope.streaming import streams
+
+    return streams.listing_change_feed(spark, table_path(d, "search_pages"), new_job_dir(spark, "change_feed"))
+
+
+def lifecycle_stream(spark: SparkSession, d: str) -> DataFrame:
+    from rentscope.streaming import streams
+
+    t = Tables(spark, d)
+    return streams.lifecycle_stream(
+        spark,
+        table_path(d, "search_pages"),
+        new_job_dir(spark, "lifecycle"),
+        t.crawl_runs,
+        t.live_state,
+        t.lost_state,
+        t.listing_pages,
+    )
