@@ -163,13 +163,21 @@ class SearchCrawl:
         marker: str = LISTING_MARKER,
         base: str = BASE_URL,
         sizes: DataFrame | None = None,
+        keep: bool = True,
     ):
-        """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset."""
+        """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset.
+
+        Page-level rows (links only, no HTML) feed several branches; with
+        ``keep`` they are persisted so every page is parsed once (lost
+        partitions are recomputed). Pass ``keep=False`` when the input files
+        change between uses, as in a stream, where a cached plan over the
+        same folder would serve stale rows.
+        """
         self.search_pages = search_pages
         sizes = page_sizes(search_pages) if sizes is None else sizes
-        # Page-level rows (links only, no HTML) feed several branches; keep
-        # them so every page is parsed once. Lost partitions are recomputed.
-        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes).persist()
+        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes)
+        if keep:
+            self.pages = self.pages.persist()
         self.stops = cutoffs(self.pages)
 
     def accepted_pages(self) -> DataFrame:

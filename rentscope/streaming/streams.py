@@ -162,7 +162,7 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
         touched = _land(spark, batch, landing, batch_id)
         if not touched:
             return
-        crawl = search.SearchCrawl(_landed(spark, landing))
+        crawl = search.SearchCrawl(_landed(spark, landing), keep=False)
         complete = crawl.run_completeness().where("complete").select("run_id")
         snap = crawl.snapshot().join(complete, "run_id", "left_semi").select("run_id", "url")
         order = replay.RunOrder(spark, complete.select("run_id", F.lit(None).cast("timestamp_ntz").alias("run_ts")))
@@ -210,7 +210,7 @@ def lifecycle_stream(
         if not touched:
             return
         first = min(touched)
-        crawl = search.SearchCrawl(_landed(spark, landing))
+        crawl = search.SearchCrawl(_landed(spark, landing), keep=False)
         comp = crawl.run_completeness().where(F.col("run_id") >= first)
         comp = comp.join(crawl_runs.select("run_id", F.col("started_at").alias("run_ts")), "run_id")
         applied = comp if allow_partial else comp.where("complete")
