@@ -97,3 +97,22 @@ def with_trip_key(geocoded: DataFrame, destination=DESTINATION, at: _dt.time = D
             "depart_at": departure_at(F.col("run_id"), at),
         }
     )
+
+
+# Reference SQL (DuckDB) for the per-address coordinate lookup built from the log.
+GEOCODE_CACHE_SQL = """
+WITH parsed AS (
+  SELECT address, requested_at,
+         CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN TRY_CAST(trim(json_extract_string(body, '$[0].lat')) AS DOUBLE) END AS lat,
+         CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN TRY_CAST(trim(json_extract_string(body, '$[0].lon')) AS DOUBLE) END AS lon
+  FROM geocode_responses),
+usable AS (SELECT * FROM parsed WHERE lat IS NOT NULL AND lon IS NOT NULL),
+best AS (SELECT address, lat, lon, requested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY address ORDER BY requested_at DESC, lat, lon) AS rn FROM usable)
+  WHERE rn = 1)
+SELECT a.address, b.lat, b.lon, b.requested_at, a.requests
+FROM (SELECT address, count(*) AS requests FROM geocode_responses GROUP BY address) a
+LEFT JOIN best b USING (address)
+"""

@@ -204,3 +204,14 @@ def distinct_listings_approx(snapshot: DataFrame, rsd: float = DISTINCT_RSD) ->
         F.approx_count_distinct("url", rsd).cast("bigint").alias("approx_urls"),
         F.count_distinct("run_id").cast("bigint").alias("runs"),
     )
+
+
+# Reference SQL (DuckDB) for the price of each lost listing at its latest loss.
+PRICE_BEFORE_LOSS_SQL = """
+SELECT url, price_text,
+       TRY_CAST(NULLIF(regexp_replace(price_text, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS price,
+       lost_date
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY lost_date DESC, first_seen DESC) AS rn
+      FROM lost_state WHERE url IS NOT NULL)
+WHERE rn = 1
+"""
