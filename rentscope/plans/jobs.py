@@ -523,3 +523,8 @@ def lifecycle_stream(spark: SparkSession, d: str) -> DataFrame:
         t.lost_state,
         t.listing_pages,
     )
+
+
+def failed_fetches_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """Per run: stored detail-page rows that extraction could not use (no status, not 2xx, no body)."""
+    return pages.failed_fetches_per_run(Tables(spark, d).listing_pages)
