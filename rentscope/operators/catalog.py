@@ -45,7 +45,7 @@ def search_page(catalog: DataFrame, skip: int = 0, top: int = SEARCH_PAGE_SIZE,
     return page.select((F.row_number().over(order) - 1 + F.lit(skip)).cast("int").alias("pos"), "url", "address")
 
 
-# Reference SQL (DuckDB) for the catalog rows matching the default saved search.
+# Check SQL (DuckDB) for the catalog rows matching the default saved search.
 SEARCH_FILTER_SQL = """
 SELECT url, address, unit, price, bedrooms, bathrooms FROM catalog
 WHERE latitude BETWEEN 43.509984771114674 AND 44.3211647695919
@@ -55,7 +55,7 @@ WHERE latitude BETWEEN 43.509984771114674 AND 44.3211647695919
   AND availability = 'A' AND sale_or_rent = 'RENT' AND area = 'Toronto' AND laundry_access = 'Ensuite'
 """
 
-# Reference SQL (DuckDB) for the first page of those results ordered by address.
+# Check SQL (DuckDB) for the first page of those results ordered by address.
 SEARCH_PAGE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY address, url) - 1 AS INTEGER) AS pos, url, address
 FROM (""" + SEARCH_FILTER_SQL + """)

@@ -99,7 +99,7 @@ def with_trip_key(geocoded: DataFrame, destination=DESTINATION, at: _dt.time = D
     )
 
 
-# Reference SQL (DuckDB) for the per-address coordinate lookup built from the log.
+# Check SQL (DuckDB) for the per-address coordinate lookup built from the log.
 GEOCODE_CACHE_SQL = """
 WITH parsed AS (
   SELECT address, requested_at,

@@ -206,7 +206,7 @@ def distinct_listings_approx(snapshot: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-# Reference SQL (DuckDB) for the price of each lost listing at its latest loss.
+# Check SQL (DuckDB) for the price of each lost listing at its latest loss.
 PRICE_BEFORE_LOSS_SQL = """
 SELECT url, price_text,
        TRY_CAST(NULLIF(regexp_replace(price_text, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS price,

@@ -161,12 +161,12 @@ def membership(next_live: DataFrame, next_lost: DataFrame) -> DataFrame:
     ).unionByName(next_lost.select("url", F.lit("lost").alias("state"), "first_seen", "lost_date"))
 
 
-# Reference SQL (DuckDB, tables as views) for the distinct saved Live URLs.
+# Check SQL (DuckDB, tables as views) for the distinct saved Live URLs.
 STATE_KEYS_SQL = """
 SELECT DISTINCT url FROM live_state WHERE url IS NOT NULL
 """
 
-# Reference SQL for the Lost history reduced to its latest row per URL.
+# Check SQL (DuckDB) for the Lost history reduced to its latest row per URL.
 DEDUP_KEEP_LAST_SQL = """
 SELECT url, first_seen, lost_date, status FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY lost_date DESC, first_seen DESC) AS rn

@@ -415,14 +415,14 @@ def plan_outcomes_by_run(plan_responses: DataFrame, cap: int = ITINERARY_CAP) ->
     )
 
 
-# Reference SQL (DuckDB) for one response per trip key, latest request first.
+# Check SQL (DuckDB) for one response per trip key, latest request first.
 PLAN_DEDUP_SQL = """
 SELECT from_lat, from_lon, to_lat, to_lon, depart_at,
        arg_max(request_id, (requested_at, request_id)) AS request_id, count(*) AS requests
 FROM plan_responses GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for itineraries kept and dropped by the cap of ten.
+# Check SQL (DuckDB) for itineraries kept and dropped by the cap of ten.
 ITINERARY_CAP_SQL = """
 SELECT request_id, CAST(least(10, n) AS INTEGER) AS kept, CAST(n - least(10, n) AS INTEGER) AS dropped
 FROM (SELECT request_id, json_array_length(body, '$.data.plan.itineraries') AS n FROM plan_responses

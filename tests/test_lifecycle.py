@@ -30,7 +30,7 @@ def pairs_df(spark, pairs):
 
 
 def fold_python(live0, lost0, runs):
-    """Reference fold of the per-run rules. runs: [(run_id, run_ts, snapshot set, extracted set)]."""
+    """Plain Python fold of the per-run rules, applied one run at a time. runs: [(run_id, run_ts, snapshot set, extracted set)]."""
     live = {}
     for u, fs in live0:
         if u is not None and (u not in live or fs > live[u]):
@@ -92,7 +92,7 @@ def test_five_run_scenario(spark):
     assert [counts[r]["newly_lost_count"] for r in range(1, 6)] == [0, 2, 1, 1, 1]
 
 
-def test_random_histories_match_reference_fold(spark):
+def test_random_histories_match_plain_fold(spark):
     rnd = random.Random(7)
     urls = [f"u{i}" for i in range(12)]
     for _ in range(3):

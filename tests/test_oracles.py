@@ -41,7 +41,7 @@ def _key(row):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_job_matches_check_sql(spark, data_root, folder, name, sql):
     d = os.path.join(data_root, folder)
     if not os.path.isdir(d):
         d = os.path.join(os.path.dirname(data_root), folder)
