@@ -49,16 +49,15 @@ def parse_search_pages(
     Only fetched rows are parsed; ``urls`` is NULL for the others.
     """
     fetched = is_success(F.col("http_status")) & F.col("html").isNotNull()
+    # A page without the marker anywhere cannot hold a listing link, so it
+    # never reaches the Python parser (end pages, error pages).
     rows = spread(search_pages).select(
         *PAGE_KEY,
         F.coalesce(fetched, F.lit(False)).alias("fetched"),
-        F.when(fetched, F.col("html")).alias("html"),
-    )
-    return rows.select(
-        *PAGE_KEY,
-        "fetched",
-        F.transform(marker_hrefs(F.col("html"), marker), lambda h: resolve_url(h, base)).alias("urls"),
+        F.when(fetched & F.col("html").contains(marker), F.col("html")).alias("html"),
     )
+    urls = F.transform(marker_hrefs(F.col("html"), marker), lambda h: resolve_url(h, base))
+    return rows.select(*PAGE_KEY, "fetched", F.when(F.col("fetched"), F.coalesce(urls, F.array().cast("array<string>"))).alias("urls"))
 
 
 def page_sizes(search_pages: DataFrame) -> DataFrame:
