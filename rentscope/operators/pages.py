@@ -80,11 +80,13 @@ def parsed_pages(
     price_selector: str = PRICE_SELECTOR,
     sqft_label: str = SQFT_LABEL,
     included_title: str = INCLUDED_TITLE,
+    keep: bool = False,
 ) -> DataFrame:
     """The latest usable page per (run_id, url), reduced to its extracted fields.
 
     Columns: run_id, url, fetched_at, parsed, address_text, price_text,
-    sqft_text, included.
+    sqft_text, included. With ``keep`` the result (small: no page bodies)
+    is persisted, so later jobs over the same stored pages reuse the parse.
     """
     fields = listing_fields_udf(address_selector, price_selector, sqft_label, included_title)
     ok = spread(listing_pages.where(usable(listing_pages)))
@@ -92,7 +94,8 @@ def parsed_pages(
     chosen = extracted.groupBy(*PAIR).agg(
         F.max_by(F.struct("fetched_at", "f"), F.col("fetched_at")).alias("c")
     )
-    return chosen.select(*PAIR, "c.fetched_at", "c.f.*")
+    out = chosen.select(*PAIR, "c.fetched_at", "c.f.*")
+    return out.persist() if keep else out
 
 
 def field_extract(listing_pages: DataFrame, **selectors) -> DataFrame:
@@ -130,10 +133,10 @@ def records_from_parsed(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_listings(listing_pages: DataFrame, **selectors) -> DataFrame:
+def extract_listings(listing_pages: DataFrame, keep: bool = False, **selectors) -> DataFrame:
     """One typed listing record per (run_id, url) with a usable, parsable page.
 
     Columns: run_id, url, raw_address, address, unit_details, unit_parts,
     price_text, sqft_text, included, included_count.
     """
-    return records_from_parsed(parsed_pages(listing_pages, **selectors))
+    return records_from_parsed(parsed_pages(listing_pages, keep=keep, **selectors))

@@ -65,7 +65,7 @@ class Crawl:
         return lp if run_id is None else lp.where(F.col("run_id") == F.lit(run_id))
 
     def records(self, run_id: int | None = None) -> DataFrame:
-        return pages.extract_listings(self.listing_pages(run_id))
+        return pages.extract_listings(self.listing_pages(run_id), keep=True)
 
     def geocode_cache(self) -> DataFrame:
         return geocode.geocode_cache(self.t.geocode_responses)
@@ -464,7 +464,7 @@ class Replay:
         self.order = replay.RunOrder(c.spark, applied_runs(c, allow_partial))
         snap = c.snapshot()
         self.snapshots = snap.join(self.order.df.select("run_id"), "run_id", "left_semi")
-        parsed = pages.parsed_pages(c.listing_pages()).where("parsed").select("run_id", "url")
+        parsed = pages.parsed_pages(c.listing_pages(), keep=True).where("parsed").select("run_id", "url")
         self.extracted = parsed.join(self.order.df.select("run_id"), "run_id", "left_semi")
         self.iv = replay.intervals(c.t.live_state, c.t.lost_state, self.snapshots, self.extracted, self.order)
 
