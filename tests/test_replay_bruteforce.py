@@ -4,7 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rentscope.operators import pages
 from rentscope.plans import jobs
