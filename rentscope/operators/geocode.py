@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.address import strip
+from rentscope.functions.joins import HOT_KEY_ROWS, lookup_join
 from rentscope.params import DEPARTURE_TIME, DESTINATION
 
 # Addresses that are never looked up: no address, or the placeholder for one.
@@ -60,21 +61,27 @@ def _lookup_key(address: Column) -> Column:
     return F.when(~address.isin(*NO_ADDRESS), address)
 
 
-def attach_coordinates(df: DataFrame, cache: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Adds ``lat`` and ``lon`` from ``cache`` by exact address; placeholders are never looked up."""
-    lookup = cache.select(F.col("address").alias("_geo_address"), F.col("lat").alias(lat), F.col("lon").alias(lon))
+def attach_coordinates(
+    df: DataFrame, cache: DataFrame, lat: str = "lat", lon: str = "lon", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Adds ``lat`` and ``lon`` from ``cache`` by exact address; placeholders are never looked up.
+
+    Addresses shared by very many listings are looked up by broadcast (see
+    :func:`rentscope.functions.joins.lookup_join`).
+    """
+    lookup = cache.select(F.col("address").alias("_geo_key"), F.col("lat").alias(lat), F.col("lon").alias(lon))
     keyed = df.withColumn("_geo_key", _lookup_key(F.col("address")))
-    return keyed.join(lookup, keyed["_geo_key"] == lookup["_geo_address"], "left").drop("_geo_key", "_geo_address")
+    return lookup_join(keyed, lookup, ["_geo_key"], "left", hot_rows).drop("_geo_key")
 
 
-def geocode_join(live: DataFrame, cache: DataFrame) -> DataFrame:
+def geocode_join(live: DataFrame, cache: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every saved Live row with the coordinate of its cleaned address (NULL when unknown)."""
-    return attach_coordinates(live.select("url", "address"), cache, "geo_lat", "geo_lon")
+    return attach_coordinates(live.select("url", "address"), cache, "geo_lat", "geo_lon", hot_rows)
 
 
-def geocode_listings(records: DataFrame, cache: DataFrame) -> DataFrame:
+def geocode_listings(records: DataFrame, cache: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Extracted listing records with coordinates and a ``geocoded`` flag; misses keep their row."""
-    out = attach_coordinates(records, cache)
+    out = attach_coordinates(records, cache, hot_rows=hot_rows)
     return out.withColumn("geocoded", F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 

@@ -109,3 +109,17 @@ def test_incremental_run_writes_versions_and_counts(spark, small_dir, scratch_di
     assert got == want
     assert live.select("url").distinct().count() == live.count()
     assert live.join(lost, "url", "left_semi").count() == 0
+
+
+def test_hot_key_lookup_matches_plain_join(spark):
+    from rentscope.functions.joins import lookup_join
+
+    # One address holds most rows, as a tower of many units does.
+    left = spark.createDataFrame(
+        [(i, "tower" if i % 4 else f"house{i}") for i in range(400)] + [(999, None)], "id bigint, address string"
+    )
+    right = spark.createDataFrame([("tower", 1.0)] + [(f"house{i}", float(i)) for i in range(0, 400, 8)],
+                                  "address string, lat double")
+    plain = sorted(map(tuple, left.join(right, ["address"], "left").collect()), key=str)
+    split = sorted(map(tuple, lookup_join(left, right, ["address"], "left", hot_rows=50).collect()), key=str)
+    assert split == plain and len(split) == 401
