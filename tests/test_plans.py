@@ -36,3 +36,13 @@ def test_plan_shape(spark, small_dir, name):
     python_nodes = plan.count("ArrowEvalPython") + plan.count("BatchEvalPython")
     if name not in HTML_JOBS:
         assert python_nodes == 0
+
+
+@pytest.mark.parametrize(
+    "name", ["itinerary_summary", "route_departures", "route_headway", "leg_headway", "min_transfers_pick",
+             "shortest_pick", "itinerary_flatten", "transit_metrics"]
+)
+def test_plan_bodies_are_parsed_once(spark, small_dir, name):
+    # An inferred or pushed-down filter would copy the JSON parse into its condition.
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
