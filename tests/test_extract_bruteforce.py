@@ -1,0 +1,36 @@
+"""extract_listings against a plain Python pass over the stored detail pages."""
+
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from rentscope.functions.html import Selector, first_text, labelled_cell_value, parse, section_items
+from rentscope.plans import jobs
+from tests.test_address_bruteforce import clean
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extract_matches_plain_pass(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    rows = pq.read_table(os.path.join(d, "listing_pages.parquet")).to_pylist()
+    latest = {}
+    for r in rows:
+        if r["http_status"] is not None and 200 <= r["http_status"] <= 299 and r["html"] is not None:
+            key = (r["run_id"], r["url"])
+            if key not in latest or r["fetched_at"] > latest[key]["fetched_at"]:
+                latest[key] = r
+    want = {}
+    for key, r in latest.items():
+        doc = parse(r["html"])
+        if doc is None:
+            continue
+        raw = first_text(doc, Selector(".addr h1"))
+        address, unit = clean(raw)
+        items = section_items(doc, "INCLUDED")
+        want[key] = (raw, address, unit, first_text(doc, Selector(".price h1 span")),
+                     labelled_cell_value(doc, "SqFt"), tuple(items), len(items))
+    got = {(r["run_id"], r["url"]): (r["raw_address"], r["address"], r["unit_details"], r["price_text"],
+                                     r["sqft_text"], tuple(r["included"]), r["included_count"])
+           for r in jobs.extract_listings(spark, d).collect()}
+    assert got == want
