@@ -60,7 +60,7 @@ def source_targets(
     )
 
 
-def with_copies(
+def plan_copies(
     documents: DataFrame,
     size: Column,
     doc_id: str = "doc_id",
@@ -70,27 +70,33 @@ def with_copies(
     most_repeats: float = 2.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes a row).
+    """How often the mix takes each document.
 
-    Null is a source like any other. A source without words has target 0, and
-    its documents are taken 0 times. Columns of these names are replaced.
+    Returns ``doc_id, size, source_size, target, copies`` and ``row``, the
+    document itself; leave ``row`` out and its text is not moved. Null is a
+    source like any other. A source without words has target 0, and its
+    documents are taken 0 times.
     """
-    sized = documents.drop("source_size", "target", "copies").withColumn("size", size)
-    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
+    sized = documents.select(
+        F.struct(*documents.columns).alias("row"),
+        F.col(doc_id).alias("doc_id"),
+        F.col(source).alias("source"),
+        size.alias("size"),
+    )
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # A written table has a known size: Spark itself broadcasts it where it is
     # small, and else splits the partitions of large sources.
     targets = stage(source_targets(totals, weights, share, most_repeats), "source-targets")
-    targets = targets.withColumnRenamed("source", "_source")
+    targets = targets.withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return (
-        sized.join(targets, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("copies", F.floor(rate).cast("int") + (chance < rate - F.floor(rate)).cast("int"))
-        .drop("_source")
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    copies = F.floor(rate).cast("int") + (chance < rate - F.floor(rate)).cast("int")
+    return sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "doc_id", "size", "source_size", "target", copies.alias("copies"), "row"
     )
 
 
-def take_copies(documents: DataFrame) -> DataFrame:
-    """Emit every row ``copies`` times."""
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return documents.withColumn("_copy", repeats).drop("_copy")
+def mix_documents(documents: DataFrame, size: Column, **options) -> DataFrame:
+    """The mix itself: every document as often as its plan says, with its own columns."""
+    plan = plan_copies(documents, size, **options)
+    return plan.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")

@@ -82,10 +82,17 @@ def assign_shards(frame: DataFrame, keys: list[Column], shards: int, seed: int =
             return numbers.astype("int64")
         return pd.Series(permute(numbers.to_numpy(), int(totals.iloc[0]), seed))
 
+    names = [f"key{number}" for number in range(len(keys))]
+    rows = frame.select(
+        F.struct(*frame.columns).alias("row"), *[key.alias(name) for key, name in zip(keys, names)]
+    )
+    kept = [F.col("row")[name].alias(name) for name in frame.columns if name not in ("shard", "slot")]
     return (
-        number_rows(frame, keys)
-        .withColumn("_position", position("row_number", "row_total"))
-        .withColumn("shard", (F.col("_position") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("_position") / shards).cast("long"))
-        .drop("_position", "row_number", "row_total")
+        number_rows(rows, [F.col(name) for name in names])
+        .withColumn("position", position("row_number", "row_total"))
+        .select(
+            *kept,
+            (F.col("position") % shards).cast("int").alias("shard"),
+            F.floor(F.col("position") / shards).cast("long").alias("slot"),
+        )
     )
