@@ -208,7 +208,9 @@ def _links(documents: DataFrame, sets: DataFrame, nodes: DataFrame, words: int,
     keys = sets.select(F.col("set_key").alias("node"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = shared.where("hub < last").select("key", "hub")
-    candidates = keys.join(shared, "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    # Shared keys grow with the corpus: the join is a shuffle at every size, and
+    # Spark splits the partitions of keys that very many sets have.
+    candidates = keys.join(shared.hint("merge"), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     families = components(candidates)
 
     # Members of a family are dealt into blocks, and each pair of blocks meets
