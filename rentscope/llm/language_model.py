@@ -23,9 +23,9 @@ from rentscope.llm.gated_network import GatedNetwork, train
 from rentscope.llm.staging import stage
 from rentscope.llm.words import SPACED, split_words, text_slices
 
-# Words met more than once that get a class: 6 MB, whatever the corpus. The
+# Words met more than once that get a class: 3 MB, whatever the corpus. The
 # others stand for all that the training documents do not show.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 
 # Documents that classes and network are trained on.
 TRAINING_DOCUMENTS = 3000
