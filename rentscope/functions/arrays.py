@@ -18,21 +18,12 @@ def explode_rows(df: DataFrame, array: Column | str, alias: str, *keep: Column |
     return df.select(*keep, F.explode_outer(array).alias(alias)).where(F.col(alias).isNotNull())
 
 
-def posexplode_rows(df: DataFrame, array: Column | str, pos: str, alias: str, *keep: Column | str) -> DataFrame:
-    """As :func:`explode_rows`, with the element position (from 0) in ``pos``."""
-    return df.select(*keep, F.posexplode_outer(array).alias(pos, alias)).where(F.col(pos).isNotNull())
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
+    """``df`` in as many partitions as the setting ``rentscope.parse.partitions`` says.
 
-    CPU-heavy per-row work (HTML and JSON parsing) is only as parallel as
-    its input. A scan of a few large files can yield fewer splits than
-    cores; then the rows are dealt out round-robin first. A scan that is
-    already split finely enough is left as it is, so large inputs pay no
-    extra shuffle.
+    Parsing HTML or JSON is only as parallel as its input. Set this where a
+    table lies in fewer files than there are cores; unset, the rows stay where
+    they were read and page bodies are never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("rentscope.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

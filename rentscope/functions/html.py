@@ -58,6 +58,7 @@ class Document(HTMLParser):
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self._open: list[int] = []
+        self._in_text = False
         self.feed(html)
         self.close()
         n_texts, n_elems = len(self.texts), len(self.elements)
@@ -79,7 +80,13 @@ class Document(HTMLParser):
         self.elements.append(Element(tag, classes, kept, parent, len(self.texts)))
         return len(self.elements) - 1
 
+    def _end_text(self, *_) -> None:
+        self._in_text = False
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_text
+
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         idx = self._new(tag, attrs)
         if tag in VOID_TAGS:
             self.elements[idx].e_end = idx + 1
@@ -87,10 +94,12 @@ class Document(HTMLParser):
             self._open.append(idx)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         idx = self._new(tag, attrs)
         self.elements[idx].e_end = idx + 1
 
     def handle_endtag(self, tag):
+        self._end_text()
         for pos in range(len(self._open) - 1, -1, -1):
             if self.elements[self._open[pos]].tag == tag:
                 n_texts, n_elems = len(self.texts), len(self.elements)
@@ -103,7 +112,12 @@ class Document(HTMLParser):
     def handle_data(self, data):
         if self._open and self.elements[self._open[-1]].tag in _SKIP_TEXT_TAGS:
             return
-        self.texts.append(data)
+        # The parser hands over one text node in pieces where it holds a bare "<".
+        if self._in_text:
+            self.texts[-1] += data
+        else:
+            self.texts.append(data)
+        self._in_text = True
 
     # -- queries ---------------------------------------------------------
     def text(self, idx: int) -> str:

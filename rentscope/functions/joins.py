@@ -5,47 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the looked-up side is handled apart.
-HOT_KEY_ROWS = 1_000_000
-
-# Upper bound on the number of hot keys taken apart; there can be at most
-# total_rows / HOT_KEY_ROWS of them, so this is only a guard.
-MAX_HOT_KEYS = 10_000
+# Tasks that the rows of one key are dealt out to; the looked-up table, which
+# is narrow and has one row for each key, is repeated as often.
+KEY_PARTS = 16
 
 
 def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "left", spread_by: str = "url"
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a ``right`` that is unique on ``keys``.
 
-    Rows of ``left`` whose key is hot (``hot_rows`` rows or more) are joined
-    to the matching ``right`` rows by broadcast: there are at most
-    ``total / hot_rows`` such keys and one ``right`` row each, a proven
-    bound. All other rows take the ordinary shuffle join, so no task
-    receives a hot key's rows through a shuffle. Counting keys is a partial
-    aggregate; rows whose key has a NULL part never match and are never hot.
+    The hash of ``spread_by``, a column of ``left``, deals the rows of every
+    key into ``KEY_PARTS`` parts, so neither a very common key nor the rows
+    without a key meet in one task.
     """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    hot = (
-        left.where(not_null)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") >= hot_rows)
-        .select(*keys)
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    if not hot or len(hot) > MAX_HOT_KEYS:
-        return left.join(right, keys, how)
-    spark = left.sparkSession
-    hot_df = F.broadcast(spark.createDataFrame(hot, left.select(*keys).schema))
-    left_hot = left.join(hot_df, keys, "left_semi")
-    left_cold = left.join(hot_df, keys, "left_anti")
-    right_hot = F.broadcast(right.join(hot_df, keys, "left_semi"))
-    return left_hot.join(right_hot, keys, how).unionByName(left_cold.join(right, keys, how))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(KEY_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))
+    dealt = left.withColumn("_part", part)
+    return dealt.join(right.withColumn("_part", parts), [*keys, "_part"], how).drop("_part")

@@ -16,15 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.address import strip
-from rentscope.functions.joins import HOT_KEY_ROWS, lookup_join
+from rentscope.functions.joins import lookup_join
 from rentscope.params import DEPARTURE_TIME, DESTINATION
 
 # Addresses that are never looked up: no address, or the placeholder for one.
 NO_ADDRESS = ("", "N/A")
 
 
+# A plain decimal number; the cast alone would take NaN, infinities and "43.6d".
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _number(text: Column) -> Column:
-    return strip(text).try_cast("double")
+    text = strip(text)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def geocode_parse(geocode_responses: DataFrame) -> DataFrame:
@@ -62,26 +67,26 @@ def _lookup_key(address: Column) -> Column:
 
 
 def attach_coordinates(
-    df: DataFrame, cache: DataFrame, lat: str = "lat", lon: str = "lon", hot_rows: int = HOT_KEY_ROWS
+    df: DataFrame, cache: DataFrame, lat: str = "lat", lon: str = "lon"
 ) -> DataFrame:
     """Adds ``lat`` and ``lon`` from ``cache`` by exact address; placeholders are never looked up.
 
-    Addresses shared by very many listings are looked up by broadcast (see
+    Listings that share an address are spread over several tasks (see
     :func:`rentscope.functions.joins.lookup_join`).
     """
     lookup = cache.select(F.col("address").alias("_geo_key"), F.col("lat").alias(lat), F.col("lon").alias(lon))
     keyed = df.withColumn("_geo_key", _lookup_key(F.col("address")))
-    return lookup_join(keyed, lookup, ["_geo_key"], "left", hot_rows).drop("_geo_key")
+    return lookup_join(keyed, lookup, ["_geo_key"], "left").drop("_geo_key")
 
 
-def geocode_join(live: DataFrame, cache: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def geocode_join(live: DataFrame, cache: DataFrame) -> DataFrame:
     """Every saved Live row with the coordinate of its cleaned address (NULL when unknown)."""
-    return attach_coordinates(live.select("url", "address"), cache, "geo_lat", "geo_lon", hot_rows)
+    return attach_coordinates(live.select("url", "address"), cache, "geo_lat", "geo_lon")
 
 
-def geocode_listings(records: DataFrame, cache: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def geocode_listings(records: DataFrame, cache: DataFrame) -> DataFrame:
     """Extracted listing records with coordinates and a ``geocoded`` flag; misses keep their row."""
-    out = attach_coordinates(records, cache, hot_rows=hot_rows)
+    out = attach_coordinates(records, cache)
     return out.withColumn("geocoded", F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 

@@ -28,8 +28,11 @@ from rentscope.params import LOST_STATUS
 from rentscope.schemas import LIVE_COLUMNS, LOST_COLUMNS
 
 
-def _ts(value: _dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+def wall_clock(value: _dt.datetime | Column | None) -> Column:
+    """A local time as it stands, whatever time zone the driver or the session is in."""
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ") if value else None).cast("timestamp_ntz")
 
 
 def keep_last(df: DataFrame, order: list[str], key: str = "url") -> DataFrame:
@@ -94,12 +97,12 @@ def stamp_first_seen(
     Returns the record columns plus ``first_seen``.
     """
     fresh = new_urls(snapshot, live)
-    return records.join(fresh, "url", "left_semi").withColumn("first_seen", _ts(run_ts))
+    return records.join(fresh, "url", "left_semi").withColumn("first_seen", wall_clock(run_ts))
 
 
 def stamp_lost(live: DataFrame, snapshot: DataFrame, run_ts, status: str = LOST_STATUS) -> DataFrame:
     """Live rows that vanished, with ``lost_date`` = the run's time and the lost status text."""
-    return newly_lost(live, snapshot).withColumns({"lost_date": _ts(run_ts), "status": F.lit(status)})
+    return newly_lost(live, snapshot).withColumns({"lost_date": wall_clock(run_ts), "status": F.lit(status)})
 
 
 def live_union(carried: DataFrame, new: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from rentscope.functions import address as addr
 from rentscope.functions.arrays import spread
 from rentscope.functions.html import listing_fields_udf
 from rentscope.params import ADDRESS_SELECTOR, INCLUDED_TITLE, PRICE_SELECTOR, SQFT_LABEL
+from rentscope.sources.workspace import write_and_read
 
 PAIR = ["run_id", "url"]
 
@@ -44,7 +45,7 @@ def quarantine_bad_pages(listing_pages: DataFrame) -> DataFrame:
 
     ``request_failed`` (no status), ``http_error`` (not 2xx), ``empty_body``
     (2xx without a body) or ``superseded`` (usable, but a later copy of the
-    same run and URL was used). Page bodies are not read.
+    same run and URL was used). Page bodies are not shuffled.
     """
     rows = listing_pages.select(
         "run_id", "url", "fetched_at", "http_status", F.col("html").isNotNull().alias("has_body")
@@ -86,7 +87,7 @@ def parsed_pages(
 
     Columns: run_id, url, fetched_at, parsed, address_text, price_text,
     sqft_text, included. With ``keep`` the result (small: no page bodies)
-    is persisted, so later jobs over the same stored pages reuse the parse.
+    is written to a new folder and read back, so every page is parsed once.
     """
     fields = listing_fields_udf(address_selector, price_selector, sqft_label, included_title)
     ok = spread(listing_pages.where(usable(listing_pages)))
@@ -95,7 +96,7 @@ def parsed_pages(
         F.max_by(F.struct("fetched_at", "f"), F.col("fetched_at")).alias("c")
     )
     out = chosen.select(*PAIR, "c.fetched_at", "c.f.*")
-    return out.persist() if keep else out
+    return write_and_read(out, "parsed-pages") if keep else out
 
 
 def field_extract(listing_pages: DataFrame, **selectors) -> DataFrame:

@@ -25,21 +25,18 @@ only broadcast side.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.operators.lifecycle import dedup_keep_last_lost, prior_live
-
-# A broadcast of the run table is only requested below this many runs; beyond
-# it the joins are left to the planner.
-MAX_BROADCAST_RUNS = 200_000
+from rentscope.operators.lifecycle import dedup_keep_last_lost, prior_live, wall_clock
 
 
 class RunOrder:
     """Applied runs numbered 1..N in run order.
 
     The run table has one row per crawl run, so it is collected to number
-    it; that count is also the proven size bound for broadcasting it.
+    it. As a local table its size is known to the planner.
     """
 
     def __init__(self, spark: SparkSession, runs: DataFrame):
@@ -48,8 +45,15 @@ class RunOrder:
         self.n = len(self.rows)
         self.first_ts = self.rows[0][1] if self.rows else None
         self.last_run = self.rows[-1][0] if self.rows else None
-        df = spark.createDataFrame(self.rows, "run_id bigint, run_ts timestamp_ntz, seq int")
-        self.df = F.broadcast(df) if self.n <= MAX_BROADCAST_RUNS else df
+        columns = list(zip(*self.rows)) or [(), (), ()]
+        table = pa.table(
+            {
+                "run_id": pa.array(columns[0], pa.int64()),
+                "run_ts": pa.array([ts and ts.isoformat(sep=" ") for ts in columns[1]], pa.string()),
+                "seq": pa.array(columns[2], pa.int32()),
+            }
+        )
+        self.df = spark.createDataFrame(table).withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
 
 
 def stays(snapshots: DataFrame, extracted: DataFrame, runs: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def intervals(
     first_stay = sp.where(F.col("stay_no") == 1).select("url", F.col("a").alias("first_a"))
     saved = live0.join(lost0, "url", "full").join(first_stay, "url", "left")
     saved = saved.where(F.coalesce(F.col("first_a"), F.lit(n_runs + 1)) > 1).withColumn(
-        "ts1", F.lit(order.first_ts).cast("timestamp_ntz")
+        "ts1", wall_clock(order.first_ts)
     )
     # Lost rows at run 1 are the saved Lost row and the Live row moved to Lost;
     # the later loss wins (then the later first_seen).
@@ -180,11 +184,6 @@ def per_run(iv: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def final_state(iv: DataFrame, n_runs: int) -> DataFrame:
-    """Membership after the last applied run."""
-    return iv.where(F.col("to_seq") == n_runs).select("url", "state", "first_seen", "lost_date")
-
-
 def run_counts(iv: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Per applied run: snapshot size, Live and Lost sizes, URLs added and moved to Lost.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.arrays import explode_rows, spread
 from rentscope.functions.html import page_hrefs
 from rentscope.params import BASE_URL, LISTING_MARKER
+from rentscope.sources.workspace import write_and_read
 
 PAGE_KEY = ["run_id", "search_id", "skip"]
 
@@ -49,12 +50,10 @@ def parse_search_pages(
     Only fetched rows are parsed; ``urls`` is NULL for the others.
     """
     fetched = is_success(F.col("http_status")) & F.col("html").isNotNull()
-    # A page without the marker anywhere cannot hold a listing link, so it
-    # never reaches the Python parser (end pages, error pages).
     rows = spread(search_pages).select(
         *PAGE_KEY,
         F.coalesce(fetched, F.lit(False)).alias("fetched"),
-        F.when(fetched & F.col("html").contains(marker), F.col("html")).alias("html"),
+        F.when(fetched, F.col("html")).alias("html"),
     )
     urls = F.transform(marker_hrefs(F.col("html"), marker), lambda h: resolve_url(h, base))
     return rows.select(*PAGE_KEY, "fetched", F.when(F.col("fetched"), F.coalesce(urls, F.array().cast("array<string>"))).alias("urls"))
@@ -167,16 +166,14 @@ class SearchCrawl:
         """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset.
 
         Page-level rows (links only, no HTML) feed several branches; with
-        ``keep`` they are persisted so every page is parsed once (lost
-        partitions are recomputed). Pass ``keep=False`` when the input files
-        change between uses, as in a stream, where a cached plan over the
-        same folder would serve stale rows.
+        ``keep`` they are written to a new folder and read back, so every page
+        is parsed once.
         """
         self.search_pages = search_pages
         sizes = page_sizes(search_pages) if sizes is None else sizes
         self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes)
         if keep:
-            self.pages = self.pages.persist()
+            self.pages = write_and_read(self.pages, "search-pages")
         self.stops = cutoffs(self.pages)
 
     def accepted_pages(self) -> DataFrame:

@@ -30,6 +30,7 @@ class Crawl:
         self.spark = spark
         self.tables_dir = tables_dir
         self.t = Tables(spark, tables_dir)
+        self._all_runs: search.SearchCrawl | None = None
 
     # -- runs ------------------------------------------------------------
     @cached_property
@@ -49,7 +50,9 @@ class Crawl:
         """Accepted search pages, of all runs or of one run (page sizes always from all runs)."""
         pages_all = self.t.search_pages
         if run_id is None:
-            return search.SearchCrawl(pages_all)
+            if self._all_runs is None:
+                self._all_runs = search.SearchCrawl(pages_all)
+            return self._all_runs
         sizes = search.page_sizes(pages_all.select("search_id", "skip"))
         return search.SearchCrawl(pages_all.where(F.col("run_id") == F.lit(run_id)), sizes=sizes)
 
@@ -57,7 +60,7 @@ class Crawl:
         return self.crawl(run_id).snapshot()
 
     def completeness(self) -> DataFrame:
-        return search.snapshot_completeness(self.t.crawl_runs, self.t.search_pages)
+        return self.crawl().run_completeness()
 
     # -- listing pages ---------------------------------------------------
     def listing_pages(self, run_id: int | None = None) -> DataFrame:
@@ -130,7 +133,8 @@ def snapshot_urls(spark: SparkSession, d: str) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, d: str) -> DataFrame:
-    return Crawl(spark, d).completeness()
+    t = Tables(spark, d)
+    return search.snapshot_completeness(t.crawl_runs, t.search_pages)
 
 
 # -- listing pages -------------------------------------------------------------

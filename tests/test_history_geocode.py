@@ -121,5 +121,5 @@ def test_hot_key_lookup_matches_plain_join(spark):
     right = spark.createDataFrame([("tower", 1.0)] + [(f"house{i}", float(i)) for i in range(0, 400, 8)],
                                   "address string, lat double")
     plain = sorted(map(tuple, left.join(right, ["address"], "left").collect()), key=str)
-    split = sorted(map(tuple, lookup_join(left, right, ["address"], "left", hot_rows=50).collect()), key=str)
+    split = sorted(map(tuple, lookup_join(left, right, ["address"], "left", spread_by="id").collect()), key=str)
     assert split == plain and len(split) == 401
