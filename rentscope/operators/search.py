@@ -152,6 +152,12 @@ def pagination_cutoff(search_pages: DataFrame, marker: str = LISTING_MARKER, bas
     )
 
 
+def skipped_runs(search_pages: DataFrame, marker: str = LISTING_MARKER, base: str = BASE_URL) -> DataFrame:
+    """Searches that stopped before their end: their runs are left out when state is advanced."""
+    stops = pagination_cutoff(search_pages, marker, base).where("stop_reason <> 'end'")
+    return stops.select("run_id", "search_id", "pages_accepted", "stop_reason")
+
+
 class SearchCrawl:
     """The accepted pages of stored search results and what derives from them."""
 

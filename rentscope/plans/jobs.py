@@ -120,6 +120,10 @@ def pagination_cutoff(spark: SparkSession, d: str) -> DataFrame:
     return search.pagination_cutoff(Tables(spark, d).search_pages)
 
 
+def skipped_runs(spark: SparkSession, d: str) -> DataFrame:
+    return search.skipped_runs(Tables(spark, d).search_pages)
+
+
 def discover_snapshot(spark: SparkSession, d: str) -> DataFrame:
     return search.discover_snapshot(Tables(spark, d).search_pages)
 

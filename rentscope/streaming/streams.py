@@ -177,14 +177,18 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
             .select("run_id", "url", F.lit("gone").alias("event"))
         )
         first = min(touched)
-        out = appeared.unionByName(gone).where(F.col("run_id") >= first)
+        # A row without an event for each run, so that a run's old events go even
+        # where none takes their place.
+        runs = crawl.run_completeness().select("run_id", F.lit(None).alias("url"), F.lit(None).alias("event"))
+        out = appeared.unionByName(gone).unionByName(runs).where(F.col("run_id") >= first)
         out.write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(events)
 
     run_stream(file_stream(spark, source, SEARCH_PAGES, files_per_batch), handle, f"{work}/checkpoint",
                "change_feed")
     if not path_exists(spark, events):
         return spark.createDataFrame([], "run_id bigint, url string, event string")
-    return spark.read.parquet(events).select(F.col("run_id").cast("bigint"), "url", "event")
+    found = spark.read.parquet(events).where(F.col("event").isNotNull())
+    return found.select(F.col("run_id").cast("bigint"), "url", "event")
 
 
 def lifecycle_stream(
@@ -250,10 +254,12 @@ def lifecycle_stream(
     empty = spark.createDataFrame([], "url string, state string, first_seen timestamp_ntz, lost_date timestamp_ntz")
     if not path_exists(spark, state_dir):
         return empty
-    runs = [int(n.split("=", 1)[1]) for n in list_dirs(spark, state_dir) if n.startswith("run_id=")]
-    if not runs:
+    # A run that later pages made incomplete keeps its folder but no longer counts.
+    marks = spark.read.parquet(runs_dir)
+    last = (marks if allow_partial else marks.where("complete")).agg(F.max("run_id")).first()[0]
+    if last is None or not path_exists(spark, f"{state_dir}/run_id={last}"):
         return empty
-    return spark.read.parquet(f"{state_dir}/run_id={max(runs)}").select("url", "state", "first_seen", "lost_date")
+    return spark.read.parquet(f"{state_dir}/run_id={last}").select("url", "state", "first_seen", "lost_date")
 
 
 def skipped_runs(spark: SparkSession, work: str) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from rentscope.functions.html import Document
 from rentscope.operators import geocode, lifecycle, pages, replay, search
 from rentscope.plans import jobs
+from rentscope.schemas import LIVE, LOST
 from rentscope.sources.state import StateError, StateStore
+from rentscope.streaming import streams
 
 SEARCH = "run_id long, search_id long, skip int, fetched_at timestamp_ntz, http_status int, html string"
 LISTING = "run_id long, url string, fetched_at timestamp_ntz, http_status int, html string"
@@ -63,6 +65,34 @@ def test_new_files_are_seen_by_the_same_session(spark, search_pages, scratch_dir
     assert jobs.discover_snapshot(spark, tables).count() == 3
 
 
+def test_skipped_runs_name_the_search_that_stopped(search_pages):
+    assert [tuple(r) for r in search.skipped_runs(search_pages).collect()] == [(2, 1, 1, "failed")]
+
+
+def test_streams_take_back_a_run_that_turns_out_incomplete(spark, scratch_dir):
+    source, done = f"{scratch_dir}/source", "<p>No more results</p>"
+    batches = [
+        [(1, 1, 0, AT, 200, link("a") + link("b")), (1, 1, 10, AT, 200, done)],
+        [(2, 1, 0, AT, 200, link("a")), (2, 1, 10, AT, 200, done)],
+        [(2, 2, 0, AT, 500, None)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, SEARCH).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)
+    events = streams.listing_change_feed(spark, source, f"{scratch_dir}/feed", files_per_batch=1)
+    a, b = f"{SITE}/listings/LX-a", f"{SITE}/listings/LX-b"
+    assert {tuple(r) for r in events.collect()} == {(1, a, "appeared"), (1, b, "appeared")}
+
+    runs = spark.createDataFrame([(1, AT), (2, AT + dt.timedelta(days=1))], "run_id long, started_at timestamp_ntz")
+    saved = spark.createDataFrame([(a, AT), (b, AT)], "url string, first_seen timestamp_ntz")
+    live, lost = streams._as_state(spark, saved, LIVE), spark.createDataFrame([], LOST)
+    pages_table = spark.createDataFrame([], LISTING)
+    state = streams.lifecycle_stream(
+        spark, source, f"{scratch_dir}/state", runs, live, lost, pages_table, files_per_batch=1
+    )
+    assert {(r["url"], r["state"]) for r in state.collect()} == {(a, "live"), (b, "live")}
+
+
 def test_page_scan_keeps_the_latest_usable_page(spark):
     later = AT + dt.timedelta(hours=1)
     rows = [(1, "u", AT, 200, "old"), (1, "u", later, 200, "new"), (1, "u", later, 500, "bad"), (1, "v", AT, 404, None)]
