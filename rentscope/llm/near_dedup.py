@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm.decontaminate import FILTER_BITS, filter_of
 from rentscope.llm.graph import components
 from rentscope.llm.staging import stage
 from rentscope.llm.words import SPACED, mix, ngram_hashes, split_words, text_slices
@@ -223,6 +225,16 @@ def _links(documents: DataFrame, sets: DataFrame, nodes: DataFrame, words: int,
         .select("node", "component", "blocks", "block", "first_id"),
         "family-members",
     )
+    # Most texts are in no family. A filter of fixed size keeps them from being
+    # shuffled; it never drops a member, and the join drops what else it lets by.
+    members = filter_of(placed.select(F.xxhash64("first_id").alias("hash")))
+    shared_members = documents.sparkSession.sparkContext.broadcast(members)
+
+    @F.pandas_udf("boolean")
+    def may_be_member(hashes: pd.Series) -> pd.Series:
+        return pd.Series(shared_members.value[hashes.to_numpy(dtype=np.int64) % FILTER_BITS])
+
+    documents = documents.where(may_be_member(F.xxhash64("doc_id")))
     meetings = max(placed.agg(F.sum("blocks")).first()[0] or 0, 1)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = (
