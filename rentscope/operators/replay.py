@@ -26,10 +26,12 @@ only broadcast side.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.operators.lifecycle import dedup_keep_last_lost, prior_live, wall_clock
+from rentscope.params import LOST_STATUS
+from rentscope.schemas import LIVE_COLUMNS, LOST_COLUMNS
 
 
 class RunOrder:
@@ -170,6 +172,41 @@ def intervals(
     return live_rows.unionByName(lost_after).unionByName(pre_lost)
 
 
+def interval_rows(iv: DataFrame, live: DataFrame, lost: DataFrame, records: DataFrame) -> DataFrame:
+    """The intervals with the listing details that their rows carry.
+
+    Details come from where the row did: the saved Live or Lost row, or the
+    record extracted in ``origin_run``. They stay as they are from then on.
+    ``records`` has ``run_id``, ``url`` and any of the Live columns; the result
+    has these and ``status``.
+    """
+    details = [c for c in LIVE_COLUMNS if c in records.columns and c != "url"]
+
+    def source(rows: DataFrame, origin: str, run: Column, status: Column) -> DataFrame:
+        return rows.select(
+            "url", F.lit(origin).alias("origin"), run.alias("origin_run"), *details, status.alias("saved_status")
+        )
+
+    none = F.lit(None).cast("string")
+    rows = (
+        source(prior_live(live), "live0", F.lit(0).cast("bigint"), none)
+        .unionByName(source(dedup_keep_last_lost(lost), "lost0", F.lit(0).cast("bigint"), F.col("status")))
+        .unionByName(source(records, "new", F.col("run_id"), none))
+    )
+    status = F.when(F.col("state") == "lost", F.when(F.col("origin") == "lost0", F.col("saved_status")).otherwise(LOST_STATUS))
+    keyed = iv.withColumn("origin_run", F.coalesce("origin_run", F.lit(0).cast("bigint")))
+    return keyed.join(rows, ["url", "origin", "origin_run"], "left").select(
+        *iv.columns[: iv.columns.index("origin")], *details, status.alias("status")
+    )
+
+
+def full_rows_per_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Whole Live and Lost rows after every applied run, from :func:`interval_rows`."""
+    each = rows.withColumn("seq", F.explode(F.sequence("from_seq", "to_seq")))
+    columns = [c for c in LOST_COLUMNS if c != "url"]
+    return each.join(runs.select("seq", "run_id"), "seq").select("run_id", "url", "state", *columns)
+
+
 def per_run(iv: DataFrame, runs: DataFrame) -> DataFrame:
     """Membership after every applied run: run_id, url, state, first_seen, lost_date."""
     exploded = iv.select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import addresses, catalog, display, enrich, geocode, history, lifecycle, pages
-from rentscope.operators import replay, search, transit
+from rentscope.operators import market, replay, search, transit
 from rentscope.params import LOST_STATUS
 from rentscope.schemas import LIVE, LOST
 from rentscope.sources import state as state_io
@@ -70,6 +70,11 @@ class Crawl:
     def records(self, run_id: int | None = None) -> DataFrame:
         return pages.extract_listings(self.listing_pages(run_id), keep=True)
 
+    def fetches(self) -> DataFrame:
+        """Records of all fetches: of new listings and of those visited again."""
+        fetched = self.t.listing_pages.unionByName(self.t.recheck_pages)
+        return pages.parsed_pages(fetched, keep=True).where("parsed").select("run_id", "url", "price_text")
+
     def geocode_cache(self) -> DataFrame:
         return geocode.geocode_cache(self.t.geocode_responses)
 
@@ -472,7 +477,8 @@ class Replay:
         self.order = replay.RunOrder(c.spark, applied_runs(c, allow_partial))
         snap = c.snapshot()
         self.snapshots = snap.join(self.order.df.select("run_id"), "run_id", "left_semi")
-        parsed = pages.parsed_pages(c.listing_pages(), keep=True).where("parsed").select("run_id", "url")
+        self.parsed = pages.parsed_pages(c.listing_pages(), keep=True)
+        parsed = self.parsed.where("parsed").select("run_id", "url")
         self.extracted = parsed.join(self.order.df.select("run_id"), "run_id", "left_semi")
         self.iv = replay.intervals(c.t.live_state, c.t.lost_state, self.snapshots, self.extracted, self.order)
 
@@ -482,6 +488,41 @@ def replay_state_history(spark: SparkSession, d: str) -> DataFrame:
     return replay.per_run(r.iv, r.order.df)
 
 
+def live_state_history(spark: SparkSession, d: str) -> DataFrame:
+    """The whole Live and Lost tables, trip options included, as they stood after every applied run."""
+    from rentscope.plans.incremental import enriched_records
+
+    c = Crawl(spark, d)
+    r = Replay(c)
+    added = pages.records_from_parsed(r.parsed)
+    added = added.join(r.iv.select("url", F.col("origin_run").alias("run_id")), ["run_id", "url"], "left_semi")
+    added = enriched_records(added, c.t.geocode_responses, c.t.plan_responses)
+    rows = replay.interval_rows(r.iv, c.t.live_state, c.t.lost_state, added)
+    return replay.full_rows_per_run(rows, r.order.df)
+
+
+def price_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Later fetches of Live listings whose price differs from the one their Live row still shows."""
+    c = Crawl(spark, d)
+    r = Replay(c)
+    added = r.parsed.where("parsed").select("run_id", "url", "price_text")
+    rows = replay.interval_rows(r.iv, c.t.live_state, c.t.lost_state, added)
+    return market.price_changes(rows, r.order, c.t.live_state, c.fetches())
+
+
+def rent_trends(spark: SparkSession, d: str) -> DataFrame:
+    """Listings on offer and their median rent, by week, area and bedrooms."""
+    c = Crawl(spark, d)
+    complete = c.snapshot().join(c.completeness().where("complete"), "run_id", "left_semi")
+    return market.rent_trends(complete, c.fetches(), c.t.live_state, c.t.catalog)
+
+
+def relisted_units(spark: SparkSession, d: str) -> DataFrame:
+    """Units that vanished under one listing URL and came back under another."""
+    c = Crawl(spark, d)
+    return market.relisted_units(_spells(c), c.records(), c.t.live_state)
+
+
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     r = Replay(Crawl(spark, d))
     return replay.run_counts(r.iv, r.snapshots, r.order.df)

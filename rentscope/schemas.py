@@ -121,6 +121,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "catalog": CATALOG,
     "search_pages": SEARCH_PAGES,
     "listing_pages": LISTING_PAGES,
+    "recheck_pages": LISTING_PAGES,
     "geocode_responses": GEOCODE_RESPONSES,
     "plan_responses": PLAN_RESPONSES,
     "live_state": LIVE,
