@@ -477,9 +477,10 @@ class Replay:
         self.order = replay.RunOrder(c.spark, applied_runs(c, allow_partial))
         snap = c.snapshot()
         self.snapshots = snap.join(self.order.df.select("run_id"), "run_id", "left_semi")
-        self.parsed = pages.parsed_pages(c.listing_pages(), keep=True)
-        parsed = self.parsed.where("parsed").select("run_id", "url")
-        self.extracted = parsed.join(self.order.df.select("run_id"), "run_id", "left_semi")
+        # Pages of skipped runs are left out before the costly parse.
+        fetched = c.listing_pages().join(self.order.df.select("run_id"), "run_id", "left_semi")
+        self.parsed = pages.parsed_pages(fetched, keep=True)
+        self.extracted = self.parsed.where("parsed").select("run_id", "url")
         self.iv = replay.intervals(c.t.live_state, c.t.lost_state, self.snapshots, self.extracted, self.order)
 
 

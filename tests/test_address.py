@@ -1,3 +1,6 @@
+import os
+import re
+
 import pytest
 
 from rentscope.functions import address as A
@@ -25,6 +28,18 @@ GOLDEN = [
     ("2 Elm St (Back Unit", "2 Elm Street (Back Unit", ""),
     ("44 Queen Blvd 3rd Fl Bsmnt", "44 Queen Boulevard", "3rd Fl, Bsmnt"),
     ("6 Oak Ln Bedroom 2 #7", "6 Oak Lane", "#7, Bedroom 2"),
+    # The remaining unit rules and abbreviations.
+    ("31 Fir Ct 2nd Floor", "31 Fir Court", "2nd Floor"),
+    ("32 Fir Gdn Main Fl", "32 Fir Garden", "Main Fl"),
+    ("33 Fir Terr Upper Floor", "33 Fir Terrace", "Upper Floor"),
+    ("34 Fir Ter Lower Floor", "34 Fir Terrace", "Lower Floor"),
+    ("35 Fir Av Basement", "35 Fir Avenue", "Basement"),
+    ("36 Fir Pl 1st Bedroom", "36 Fir Place", "1st Bedroom"),
+    ("37 Fir Pky Apt 9", "37 Fir Parkway", "Apt 9"),
+    ("38 Hwy 7 Unit #A-1", "38 Highway 7", "Unit #A-1"),
+    ("39 Fir St , , Whitby", "39 Fir Street, Whitby", ""),
+    # The single words go first, so what stood before them stays behind.
+    ("40 Fir Gardens Upper", "40 Fir Gardens", "Upper"),
 ]
 
 
@@ -75,3 +90,12 @@ def test_plan_is_linear_and_codegen(spark):
     plan = A.normalize(df, "raw")._jdf.queryExecution().optimizedPlan().toString()
     # One regexp_replace per rule and per abbreviation, never duplicated by inlining.
     assert plan.count("regexp_replace") < 120
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_no_unit_or_abbreviation_is_left_in_stored_addresses(spark, data_root, folder):
+    stored = spark.read.parquet(os.path.join(data_root, folder, "catalog.parquet"))
+    rows = addresses.normalize_addresses(addresses.catalog_raw_addresses(stored)).collect()
+    assert rows
+    left = re.compile(r"\([^)]*\)|#\s*\w|\b(upper|lower|basement|bsmt|bsmnt|ave|st|rd|blvd|cres|hwy)\b|\s\s|\s,", re.I)
+    assert [r["address"] for r in rows if left.search(r["address"])] == []

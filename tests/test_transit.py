@@ -1,4 +1,7 @@
 import json
+import os
+
+import pytest
 
 from rentscope.operators import display, transit
 
@@ -129,3 +132,27 @@ def test_metrics_use_latest_request_per_trip(spark):
     assert (dedup["request_id"], dedup["requests"]) == (3, 3)
     m = transit.transit_metrics(df).first()
     assert m["transit_status"] == "no_route" and m["mt_duration_sec"] is None
+
+
+def test_later_itineraries_and_part_seconds_do_not_count(spark):
+    slow = [{"duration": 900 - i, "legs": [leg("TRAM", T0 + 90 * i, long="Harbour"), {"mode": "WALK", "startTime": None}]}
+            for i in range(10)]
+    p = plans(spark, [body(*slow, {"duration": 5, "legs": [leg("WALK")]})])
+    best = transit.shortest_pick(p).first()
+    assert (best["itin_pos"], best["duration_sec"], best["routes"]) == (9, 891, ["Harbour"])
+    # All ten rides leave within one second, so they are one departure.
+    assert transit.route_headway(p).first()["n"] == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_picks_are_the_best_of_each_stored_plan(spark, data_root, folder):
+    stored = spark.read.parquet(os.path.join(data_root, folder, "plan_responses.parquet"))
+    options = {}
+    for r in transit.itinerary_summary(stored).collect():
+        options.setdefault(r["request_id"], []).append(r)
+    status = {r["request_id"]: r["transit_status"] for r in transit.transit_status(stored).collect()}
+    assert set(options) == {request for request, one in status.items() if one == "ok"}
+    for pick, order in ((transit.min_transfers_pick, ["transfers", "duration_sec", "itin_pos"]),
+                        (transit.shortest_pick, ["duration_sec", "transfers", "itin_pos"])):
+        got = {r["request_id"]: [r[c] for c in order] for r in pick(stored).collect()}
+        assert got == {request: min([r[c] for c in order] for r in rows) for request, rows in options.items()}
