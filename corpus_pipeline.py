@@ -35,8 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    groups = near_copy_groups(docs)
+    """Keep the document with the smallest id of each group of near-copies.
+
+    Near-copies share four fifths of their five-word sequences.
+    """
+    groups = near_copy_groups(docs, words=5, percent=80)
     return _without(docs, groups.where("doc_id <> component_id"), "near-copies")
 
 
