@@ -168,16 +168,19 @@ class SearchCrawl:
         base: str = BASE_URL,
         sizes: DataFrame | None = None,
         keep: bool = True,
+        parsed: bool = False,
     ):
         """``sizes`` (search_id, page_size) must come from all runs when ``search_pages`` is a subset.
 
         Page-level rows (links only, no HTML) feed several branches; with
         ``keep`` they are written to a new folder and read back, so every page
-        is parsed once.
+        is parsed once. With ``parsed``, ``search_pages`` are rows that
+        :func:`parse_search_pages` gave earlier.
         """
         self.search_pages = search_pages
+        rows = search_pages if parsed else parse_search_pages(search_pages, marker, base)
         sizes = page_sizes(search_pages) if sizes is None else sizes
-        self.pages = page_table(parse_search_pages(search_pages, marker, base), sizes)
+        self.pages = page_table(rows, sizes)
         if keep:
             self.pages = write_and_read(self.pages, "search-pages")
         self.stops = cutoffs(self.pages)
@@ -252,14 +255,19 @@ def discovery_progress(search_pages: DataFrame, marker: str = LISTING_MARKER, ba
     pages = pages.join(new_per_page, PAGE_KEY, "left").withColumn(
         "new_links", F.coalesce("new_links", F.lit(0)).cast("int")
     )
-    running = Window.partitionBy("run_id").orderBy("search_id", "skip").rowsBetween(
+    # A run's total so far: that of its earlier searches, one row each, and that
+    # within the search, so that a run's pages need not meet in one task.
+    earlier = Window.partitionBy("run_id").orderBy("search_id").rowsBetween(Window.unboundedPreceding, -1)
+    searches = pages.groupBy("run_id", "search_id").agg(F.sum("new_links").alias("found"))
+    searches = searches.select("run_id", "search_id", F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("run_id", "search_id").orderBy("skip").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return pages.select(
+    return pages.join(searches, ["run_id", "search_id"]).select(
         *PAGE_KEY,
         "page_links",
         "new_links",
-        F.sum("new_links").over(running).cast("bigint").alias("running_total"),
+        (F.col("before") + F.sum("new_links").over(within)).cast("bigint").alias("running_total"),
     )
 
 

@@ -567,11 +567,11 @@ def lifecycle_stream(spark: SparkSession, d: str) -> DataFrame:
     return streams.lifecycle_stream(
         spark,
         table_path(d, "search_pages"),
+        table_path(d, "listing_pages"),
         new_job_dir(spark, "lifecycle"),
         t.crawl_runs,
         t.live_state,
         t.lost_state,
-        t.listing_pages,
     )
 
 

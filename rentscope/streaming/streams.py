@@ -14,10 +14,11 @@ doubles a batch.
   partitioned by run: the batch's records are merged with the stored ones
   of the runs it touches (latest fetch wins) and those run partitions are
   replaced.
-* ``listing_change_feed`` and ``lifecycle_stream``: search pages are landed
-  per batch; the runs a batch touches, and all later ones, are recomputed
-  from the landed pages and written per run. The fold restarts from the
-  stored state of the last run before them, so a run is applied once per
+* ``listing_change_feed`` and ``lifecycle_stream``: each page is parsed once,
+  in the batch that brings it, and only its links or the outcome of its
+  extraction are landed. The runs a batch touches, and all later ones, are
+  recomputed from what is landed and written per run. The fold restarts from
+  the stored state of the last run before them, so a run is applied once per
   arrival of its pages and never skipped.
 """
 
@@ -142,16 +143,18 @@ def page_ingest_stream(spark: SparkSession, source: str, work: str, files_per_ba
     )
 
 
-# -- landed search pages ----------------------------------------------------------
+# -- landed pages -----------------------------------------------------------------
 
 
-def _land(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> list[int]:
-    batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-    return sorted(int(r) for r in _batch_ids(batch, "run_id"))
+LINKS = "run_id bigint, search_id bigint, skip int, fetched boolean, urls array<string>"
+DETAILS = "run_id bigint, url string, fetched_at timestamp_ntz, parsed boolean"
 
 
-def _landed(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.schema(SEARCH_PAGES).parquet(landing)
+def _land(rows: DataFrame, landing: str, batch_id: int, schema: str) -> list[int]:
+    """Write a batch's parsed rows; returns the runs they belong to."""
+    path = f"{landing}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return [int(r) for r in _batch_ids(rows.sparkSession.read.schema(schema).parquet(path), "run_id")]
 
 
 def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
@@ -159,10 +162,10 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
     landing, events = f"{work}/landing", f"{work}/events"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _land(spark, batch, landing, batch_id)
+        touched = _land(search.parse_search_pages(batch), landing, batch_id, LINKS)
         if not touched:
             return
-        crawl = search.SearchCrawl(_landed(spark, landing), keep=False)
+        crawl = search.SearchCrawl(spark.read.schema(LINKS).parquet(landing), keep=False, parsed=True)
         complete = crawl.run_completeness().where("complete").select("run_id")
         snap = crawl.snapshot().join(complete, "run_id", "left_semi").select("run_id", "url")
         order = replay.RunOrder(spark, complete.select("run_id", F.lit(None).cast("timestamp_ntz").alias("run_ts")))
@@ -193,29 +196,36 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
 
 def lifecycle_stream(
     spark: SparkSession,
-    source: str,
+    search_source: str,
+    listing_source: str,
     work: str,
     crawl_runs: DataFrame,
     live_state: DataFrame,
     lost_state: DataFrame,
-    listing_pages: DataFrame,
     allow_partial: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Live and Lost after the latest applied run, kept current as search pages arrive.
+    """Live and Lost after the latest applied run, kept current as search and detail pages arrive.
 
-    Writes the membership after every applied run to ``<work>/state`` (by
+    A page that arrives late changes its run and the runs after it. Writes the membership after every applied run to ``<work>/state`` (by
     run) and the runs skipped as incomplete to ``<work>/skipped``.
     """
-    landing, state_dir, runs_dir = f"{work}/landing", f"{work}/state", f"{work}/runs"
+    links_dir, details_dir = f"{work}/links", f"{work}/details"
+    state_dir, runs_dir = f"{work}/state", f"{work}/runs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _land(spark, batch, landing, batch_id)
+        listings = pages.parsed_pages(batch.where("detail")).select("run_id", "url", "fetched_at", "parsed")
+        touched = _land(search.parse_search_pages(batch.where("NOT detail")), links_dir, batch_id, LINKS)
+        touched += _land(listings, details_dir, batch_id, DETAILS)
         if not touched:
             return
         first = min(touched)
-        crawl = search.SearchCrawl(_landed(spark, landing), keep=False)
-        comp = crawl.run_completeness().where(F.col("run_id") >= first)
+        landed = spark.read.schema(LINKS).parquet(links_dir)
+        todo = landed.where(F.col("run_id") >= first)
+        if todo.isEmpty():
+            return
+        crawl = search.SearchCrawl(todo, sizes=search.page_sizes(landed), keep=False, parsed=True)
+        comp = crawl.run_completeness()
         comp = comp.join(crawl_runs.select("run_id", F.col("started_at").alias("run_ts")), "run_id")
         applied = comp if allow_partial else comp.where("complete")
         comp.select("run_id", F.col("complete")).write.mode("overwrite").options(**DYNAMIC).partitionBy(
@@ -242,15 +252,18 @@ def lifecycle_stream(
             return
         ids = order.df.select("run_id")
         snaps = crawl.snapshot().join(ids, "run_id", "left_semi")
-        todo = listing_pages.join(ids, "run_id", "left_semi")
-        got = pages.parsed_pages(todo).where("parsed").select("run_id", "url")
+        details = spark.read.schema(DETAILS).parquet(details_dir).where(F.col("run_id") >= first)
+        latest = details.groupBy("run_id", "url").agg(F.max_by("parsed", "fetched_at").alias("parsed"))
+        got = latest.where("parsed").select("run_id", "url")
         iv = replay.intervals(live0, lost0, snaps, got, order)
         replay.per_run(iv, order.df).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(
             state_dir
         )
 
-    run_stream(file_stream(spark, source, SEARCH_PAGES, files_per_batch), handle, f"{work}/checkpoint",
-               "lifecycle")
+    searches = file_stream(spark, search_source, SEARCH_PAGES, files_per_batch).withColumn("detail", F.lit(False))
+    listings = file_stream(spark, listing_source, LISTING_PAGES, files_per_batch).withColumn("detail", F.lit(True))
+    arriving = searches.unionByName(listings, allowMissingColumns=True)
+    run_stream(arriving, handle, f"{work}/checkpoint", "lifecycle")
     empty = spark.createDataFrame([], "url string, state string, first_seen timestamp_ntz, lost_date timestamp_ntz")
     if not path_exists(spark, state_dir):
         return empty

@@ -86,13 +86,45 @@ def test_streams_take_back_a_run_that_turns_out_incomplete(spark, scratch_dir):
     runs = spark.createDataFrame([(1, AT), (2, AT + dt.timedelta(days=1))], "run_id long, started_at timestamp_ntz")
     saved = spark.createDataFrame([(a, AT), (b, AT)], "url string, first_seen timestamp_ntz")
     live, lost = streams._as_state(spark, saved, LIVE), spark.createDataFrame([], LOST)
-    pages_table = spark.createDataFrame([], LISTING)
-    state = streams.lifecycle_stream(
-        spark, source, f"{scratch_dir}/state", runs, live, lost, pages_table, files_per_batch=1
-    )
+    details = f"{scratch_dir}/details"
+    spark.createDataFrame([], LISTING).write.parquet(details)
+    args = (source, details, f"{scratch_dir}/state", runs, live, lost)
+    state = streams.lifecycle_stream(spark, *args, files_per_batch=1)
     assert {(r["url"], r["state"]) for r in state.collect()} == {(a, "live"), (b, "live")}
 
 
+def test_a_late_detail_page_makes_its_listing_live(spark, scratch_dir):
+    source, details = f"{scratch_dir}/source", f"{scratch_dir}/details"
+    done = "<p>No more results</p>"
+    found = [(run, 1, skip, AT, 200, html) for run in (1, 2) for skip, html in ((0, link("a") + link("b")), (10, done))]
+    spark.createDataFrame(found, SEARCH).coalesce(1).write.parquet(source)
+    a, b = f"{SITE}/listings/LX-a", f"{SITE}/listings/LX-b"
+    page = '<div class="addr"><h1>7 Oak Ave</h1></div>'
+    spark.createDataFrame([(1, a, AT, 200, page), (1, b, AT, 500, None)], LISTING).coalesce(1).write.parquet(details)
+    next_day = AT + dt.timedelta(days=1)
+    runs = spark.createDataFrame([(1, AT), (2, next_day)], "run_id long, started_at timestamp_ntz")
+    live, lost = spark.createDataFrame([], LIVE), spark.createDataFrame([], LOST)
+    args = (source, details, f"{scratch_dir}/state", runs, live, lost)
+    assert [tuple(r) for r in streams.lifecycle_stream(spark, *args).collect()] == [(a, "live", AT, None)]
+    late = [(2, b, next_day, 200, page)]
+    spark.createDataFrame(late, LISTING).coalesce(1).write.mode("append").parquet(details)
+    state = {tuple(r) for r in streams.lifecycle_stream(spark, *args).collect()}
+    assert state == {(a, "live", AT, None), (b, "live", next_day, None)}
+
+
+def test_running_totals_span_the_searches_of_a_run(spark):
+    done = "<p>No more results</p>"
+    rows = [
+        (1, 1, 0, AT, 200, link("a") + link("b")),
+        (1, 1, 10, AT, 200, link("b") + link("c")),
+        (1, 1, 20, AT, 200, done),
+        (1, 2, 0, AT, 200, link("a") + link("d")),
+        (1, 2, 10, AT, 200, done),
+    ]
+    found = {tuple(r) for r in search.discovery_progress(spark.createDataFrame(rows, SEARCH)).collect()}
+    assert found == {(1, 1, 0, 2, 2, 2), (1, 1, 10, 2, 1, 3), (1, 2, 0, 2, 1, 4)}
+
+
 def test_page_scan_keeps_the_latest_usable_page(spark):
     later = AT + dt.timedelta(hours=1)
     rows = [(1, "u", AT, 200, "old"), (1, "u", later, 200, "new"), (1, "u", later, 500, "bad"), (1, "v", AT, 404, None)]

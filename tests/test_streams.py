@@ -35,11 +35,12 @@ def test_lifecycle_stream_restart_equals_batch(spark, small_dir, scratch_dir):
     # First start sees three runs, the restart the remaining ones.
     for run in runs[:3]:
         os.link(os.path.join(parts, f"{run}.parquet"), os.path.join(source, f"{run}.parquet"))
-    args = (t.crawl_runs, t.live_state, t.lost_state, t.listing_pages)
-    streams.lifecycle_stream(spark, source, work, *args, files_per_batch=1)
+    details = os.path.join(small_dir, "listing_pages.parquet")
+    args = (source, details, work, t.crawl_runs, t.live_state, t.lost_state)
+    streams.lifecycle_stream(spark, *args, files_per_batch=1)
     for run in runs[3:]:
         os.link(os.path.join(parts, f"{run}.parquet"), os.path.join(source, f"{run}.parquet"))
-    final = streams.lifecycle_stream(spark, source, work, *args, files_per_batch=1)
+    final = streams.lifecycle_stream(spark, *args, files_per_batch=1)
     got = {tuple(r) for r in final.collect()}
 
     class OnlyRuns(jobs.Crawl):
