@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,32 +106,40 @@ def fragment_keys(grams: np.ndarray, levels: Levels) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
-def _sets_with_keys(documents: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+def _sets(documents: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, the size of its n-gram set, and ``set_key``, equal for equal sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [g for texts in text_slices(batch.column(1)) for g in ngram_sets(texts, words)]
+            columns = [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), pa.array(_set_keys(sets))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long")
+
+
+def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    keys = [mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams)) for grams in sets]
+    return np.array(keys, dtype=np.uint64).view(np.int64)
+
+
+def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast | None = None) -> DataFrame:
+    """``node, key`` for each fragment key of each text; with ``known``, only keys that it flags."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(percent)
         for batch in batches:
-            sizes, sets, keys = [], [], []
-            for texts in text_slices(batch.column(1)):
-                for grams in ngram_sets(texts, words):
-                    sizes.append(len(grams))
-                    sets.append(mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams)))
-                    keys.append(fragment_keys(grams, levels))
-            offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(sets, dtype=np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
-                ],
-                names=["doc_id", "n_shingles", "set_key", "keys"],
-            )
-
-    kind = documents.schema[doc_id].dataType.simpleString()
-    return documents.select(doc_id, text).mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_key long, keys array<long>"
-    )
+            for texts in text_slices(batch.column(0)):
+                sets = list(ngram_sets(texts, words))
+                keys = [fragment_keys(grams, levels) for grams in sets]
+                if known is not None:
+                    keys = [k[known.value[(k & np.uint64(FILTER_BITS - 1)).astype(np.int64)]] for k in keys]
+                nodes = np.repeat(_set_keys(sets), [len(k) for k in keys])
+                flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(flat)], names=["node", "key"])
+
+    return documents.select("text").mapInArrow(run, "node long, key long")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -186,7 +195,8 @@ def near_copy_groups(
     them. Null, empty and blank texts have no n-grams and are linked with
     nothing; a text with fewer words is one n-gram.
     """
-    sets = stage(_sets_with_keys(documents, doc_id, text, words, percent), "ngram-sets")
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    sets = stage(_sets(texts, words), "ngram-sets")
     filled = sets.where("n_shingles > 0")
     nodes = stage(
         filled.groupBy(F.col("set_key").alias("node")).agg(
@@ -194,8 +204,7 @@ def near_copy_groups(
         ),
         "distinct-sets",
     )
-    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    links = _links(texts, sets, nodes, words, percent)
+    links = _links(texts, nodes, words, percent)
     groups = components(links).withColumnRenamed("component", "root")
     rooted = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -205,11 +214,16 @@ def near_copy_groups(
     ).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(documents: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links enough to connect whatever is connected, as node pairs ``a, b``."""
-    keys = sets.select(F.col("set_key").alias("node"), F.explode("keys").alias("key"))
+    # Few keys are in more than one set. The second pass over the texts makes
+    # all keys anew, which costs less than storing them, and shuffles only those
+    # that a filter of fixed size takes for shared; the join drops the rest.
+    keys = _keyed_sets(documents, words, percent)
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = shared.where("hub < last").select("key", "hub")
+    shared = stage(shared.where("hub < last").select("key", "hub"), "shared-keys")
+    flags = documents.sparkSession.sparkContext.broadcast(filter_of(shared.select(F.col("key").alias("hash"))))
+    keys = _keyed_sets(documents, words, percent, flags)
     candidates = keys.join(shared, "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     families = components(candidates)
 
