@@ -153,19 +153,22 @@ def test_benchmark_windows_match_a_plain_search(spark, documents, rows, nothing)
     assert contamination(documents, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_near_copies_match_all_pairs(documents, rows, nothing):
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
+def test_near_copies_match_all_pairs(documents, rows, nothing, length, percent):
     sets = {}
     for doc_id, text, *_ in rows:
         own = spaced(text)
-        sets[doc_id] = set(zip(own, own[1:], own[2:])) if len(own) > 2 else {tuple(own)} - {()}
+        grams = {tuple(own[at : at + length]) for at in range(len(own) - length + 1)}
+        sets[doc_id] = grams or {tuple(own)} - {()}
     group = {doc_id: doc_id for doc_id in sets}
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
-            if a < b and common and 100 * common >= 90 * len(sets[a] | sets[b]):
+            if a < b and common and 100 * common >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {doc_id: low if root == high else root for doc_id, root in group.items()}
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_groups(documents).collect()}
+    groups = near_copy_groups(documents, words=length, percent=percent).collect()
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in groups}
     assert found == {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in sets}
     assert near_copy_groups(nothing).count() == 0
 
