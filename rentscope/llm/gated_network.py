@@ -10,12 +10,15 @@ HIDDEN = 20
 # scoring. The state is carried from one window to the next.
 WINDOW = 32
 
-# Rows of class scores held at once.
-OUTPUT_ROWS = 1 << 15
+# Rows of class scores held at once: half a MB, so that they stay in the cache.
+OUTPUT_ROWS = 1 << 10
+
+# Pieces of a text stream that are learned side by side.
+STREAMS = 256
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
 class GatedNetwork:
@@ -87,62 +90,78 @@ class GatedNetwork:
             state, *gates = self.step(inputs[at], before)
             trace.append((before, *gates))
             states.append(state)
-        flat = np.concatenate(states)
-        scores = flat @ self.weights["output"][:-1] + self.weights["output"][-1]
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = scores / scores.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error /= len(error)
         found = {name: np.zeros_like(values) for name, values in self.weights.items()}
-        found["output"] = np.vstack([flat.T @ error, error.sum(0)])
-        from_output = (error @ self.weights["output"][:-1].T).reshape(steps, streams, HIDDEN)
+        flat, wanted, read = np.concatenate(states), targets.ravel(), inputs.ravel()
+        from_output = np.empty_like(flat)
+        for first in range(0, len(flat), OUTPUT_ROWS):
+            part = slice(first, first + OUTPUT_ROWS)
+            error = flat[part] @ self.weights["output"][:-1]
+            error += self.weights["output"][-1]
+            np.exp(error, out=error)
+            error *= 1 / (len(flat) * error.sum(axis=1, keepdims=True))
+            error[np.arange(len(error)), wanted[part]] -= np.float32(1 / len(flat))
+            found["output"][:-1] += flat[part].T @ error
+            found["output"][-1] += error.sum(axis=0)
+            from_output[part] = error @ self.weights["output"][:-1].T
+        from_output = from_output.reshape(steps, streams, HIDDEN)
+        before, keep, recall, inner, new = (np.stack(values) for values in zip(*trace))
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep = (before - new) * keep * (1 - keep)
+        by_recall = inner * recall * (1 - recall)
+        goes_on = (inputs != 0).astype(np.float32)[:, :, None]
         to_input = np.empty((steps, streams, 3 * HIDDEN), dtype=np.float32)
+        to_inner = np.empty_like(before)
+        gates, candidate = self.weights["gates"].T.copy(), self.weights["new"].T.copy()
         to_state = np.zeros((streams, HIDDEN), dtype=np.float32)
         for at in range(steps - 1, -1, -1):
-            before, keep, recall, inner, new = trace[at]
-            to_state = to_state + from_output[at]
-            to_new = to_state * (1 - keep) * (1 - new**2)
-            to_keep = to_state * (before - new) * keep * (1 - keep)
-            to_recall = to_new * inner * recall * (1 - recall)
-            to_gates = np.hstack([to_keep, to_recall])
-            found["gates"] += before.T @ to_gates
-            found["new"] += before.T @ (to_new * recall)
-            to_input[at] = np.hstack([to_gates, to_new])
-            to_state = (
-                to_state * keep
-                + to_gates @ self.weights["gates"].T
-                + (to_new * recall) @ self.weights["new"].T
-            )
-            to_state[inputs[at] == 0] = 0
-        read = np.zeros((inputs.size, len(self.weights["input"])), dtype=np.float32)
-        read[np.arange(inputs.size), inputs.ravel()] = 1
-        found["input"] = read.T @ to_input.reshape(-1, 3 * HIDDEN)
+            to_state += from_output[at]
+            to_new = to_state * by_new[at]
+            to_input[at, :, :HIDDEN] = to_state * by_keep[at]
+            to_input[at, :, HIDDEN : 2 * HIDDEN] = to_new * by_recall[at]
+            to_input[at, :, 2 * HIDDEN :] = to_new
+            to_inner[at] = to_new * recall[at]
+            to_state *= keep[at]
+            to_state += to_input[at, :, : 2 * HIDDEN] @ gates
+            to_state += to_inner[at] @ candidate
+            to_state *= goes_on[at]
+        before, to_input = before.reshape(-1, HIDDEN), to_input.reshape(-1, 3 * HIDDEN)
+        found["gates"] = before.T @ to_input[:, : 2 * HIDDEN]
+        found["new"] = before.T @ to_inner.reshape(-1, HIDDEN)
+        for first in range(0, len(read), OUTPUT_ROWS):
+            part = read[first : first + OUTPUT_ROWS]
+            chosen = np.zeros((len(part), len(self.weights["input"])), dtype=np.float32)
+            chosen[np.arange(len(part)), part] = 1
+            found["input"] += chosen.T @ to_input[first : first + OUTPUT_ROWS]
         return found, state
 
 
-def train(classes: int, stream: np.ndarray, updates: int, streams: int = 64, seed: int = 0) -> GatedNetwork:
-    """Train on texts joined end to end, each closed by class 0, in windows of ``WINDOW`` steps."""
-    network = GatedNetwork(classes, seed)
-    shares = np.bincount(stream, minlength=classes) + 1.0
-    network.weights["output"][-1] = np.log(shares / shares.sum())
-    streams = max(min(streams, len(stream) // (WINDOW + 1)), 1)
-    length = len(stream) // streams
-    if length < 2:
-        return network
-    rows = stream[: length * streams].reshape(streams, length).T.astype(np.int64)
+def train(network: GatedNetwork, stream: np.ndarray, least_updates: int, rates: tuple[float, float]) -> None:
+    """Improve ``network`` on texts joined end to end, each closed by class 0.
+
+    The whole stream is read in windows of ``WINDOW`` steps, again and again
+    until there were ``least_updates``. The learning rate goes from the first
+    to the second of ``rates``.
+    """
+    streams = max(min(STREAMS, len(stream) // (WINDOW + 1)), 1)
+    rows = np.pad(stream, (0, -len(stream) % streams)).reshape(streams, -1).T.astype(np.int64)
+    # Every piece is preceded by the end of a text, so that its first class is learned too.
+    rows = np.vstack([np.zeros((1, streams), dtype=np.int64), rows])
+    length = len(rows) - 1
+    if not length:
+        return
+    updates = max(-(-length // WINDOW), least_updates)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in network.weights.items()}
-    state, at = np.zeros((streams, HIDDEN), dtype=np.float32), 0
+    at = 0
     for turn in range(1, updates + 1):
-        last = min(at + WINDOW, length - 1)
+        if at == 0:
+            state = np.zeros((streams, HIDDEN), dtype=np.float32)
+        last = min(at + WINDOW, length)
         found, state = network.gradients(rows[at:last], rows[at + 1 : last + 1], state)
-        at = last
-        if at >= length - 1:
-            at, state = 0, np.zeros_like(state)
-        rate = 0.01 * (1 - turn / (updates + 1))
+        at = last if last < length else 0
+        rate = rates[0] + (rates[1] - rates[0]) * turn / updates
         for name, slope in found.items():
             first_moment, second_moment = moments[name]
             first_moment += 0.1 * (slope - first_moment)
             second_moment += 0.01 * (slope**2 - second_moment)
             change = first_moment / (1 - 0.9**turn)
             network.weights[name] -= rate * change / (np.sqrt(second_moment / (1 - 0.99**turn)) + 1e-7)
-    return network

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.llm import repeated_spans
+from rentscope.llm import language_model, repeated_spans
 from rentscope.llm.decontaminate import contamination, drop_contaminated
 from rentscope.llm.exact_dedup import find_copies
 from rentscope.llm.language_model import score_documents
@@ -219,6 +219,23 @@ def test_word_scores_match_counts_and_the_model_learns(documents, rows, nothing)
     assert score_documents(nothing, learned).count() == 0
 
 
+def test_word_scores_learn_from_every_document(spark):
+    rows = [(n, f"the house has own{n // 2} rooms and a garden") for n in range(8000)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).toPandas()
+    assert len(found) == 8000 and (found["score"] > found["base_score"]).all()
+
+
+def test_word_scores_do_not_depend_on_the_table_size(documents, monkeypatch):
+    def scores():
+        found = score_documents(documents, F.col("doc_id") % 4 != 0).collect()
+        return {row["doc_id"]: (row["n_known"], row["base_score"], row["score"]) for row in found}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 20)
+    for doc_id, row in scores().items():
+        assert row == pytest.approx(whole[doc_id], rel=1e-5)
+
+
 def test_quality_separates_held_out_rows(spark, nothing):
     draw = random.Random(3)
     rows = []
