@@ -230,10 +230,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **columns: str) ->
         .groupBy("doc_id")
         .agg(F.sum(F.greatest(F.col("last") - F.col("from"), F.lit(0))).alias("n_hit"))
     )
-    items = runs.groupBy("doc_id").agg(
+    items = runs.groupBy(F.col("doc_id").alias("_doc")).agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")
     )
-    hits = covered.join(items, "doc_id").withColumnRenamed("doc_id", "_doc")
+    hits = covered.join(items, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("doc_id")
     return counts.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
         "doc_id",
         "n_words",

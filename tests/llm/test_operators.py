@@ -153,6 +153,13 @@ def test_benchmark_windows_match_a_plain_search(spark, documents, rows, nothing)
     assert contamination(documents, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_benchmark_passages_count_without_an_id(spark):
+    frame = spark.createDataFrame([(None, f"so {PASSAGE} it"), (1, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("p", PASSAGE)], "item_id string, text string")
+    found = {row["doc_id"]: (row["n_hit"], row["items"]) for row in contamination(frame, benchmark).collect()}
+    assert found == {None: (30, ["p"]), 1: (0, [])}
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_near_copies_match_all_pairs(documents, rows, nothing, length, percent):
     sets = {}
