@@ -119,6 +119,25 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long")
 
 
+def _texts_by_set(documents: DataFrame, words: int) -> DataFrame:
+    """``doc_id, text, set_key``; rows of a task that agree in id and set are given once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            sets = [g for texts in text_slices(batch.column(1)) for g in ngram_sets(texts, words)]
+            keys = _set_keys(sets)
+            new = []
+            for row in zip(batch.column(0).to_pylist(), keys.tolist()):
+                new.append(row not in seen)
+                seen.add(row)
+            found = pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=["doc_id", "text", "set_key"])
+            yield found.filter(pa.array(new, pa.bool_()))
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text string, set_key long")
+
+
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = [mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams)) for grams in sets]
     return np.array(keys, dtype=np.uint64).view(np.int64)
@@ -248,11 +267,14 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     def may_be_member(hashes: pd.Series) -> pd.Series:
         return pd.Series(shared_members.value[hashes.to_numpy(dtype=np.int64) % FILTER_BITS])
 
-    documents = documents.where(may_be_member(F.xxhash64("doc_id")))
+    # An id may be missing or stand for several texts, so the set has to agree too.
+    documents = _texts_by_set(documents.where(may_be_member(F.xxhash64("doc_id"))), words)
     meetings = max(placed.agg(F.sum("blocks")).first()[0] or 0, 1)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = (
-        documents.join(placed, F.col("doc_id") == F.col("first_id"))
+        documents.join(
+            placed, (F.col("set_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+        )
         .select("text", "node", "component", "block", other.alias("other"))
         .withColumn(
             "meeting",

@@ -180,6 +180,14 @@ def test_near_copies_match_all_pairs(documents, rows, nothing, length, percent):
     assert near_copy_groups(nothing).count() == 0
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    one, other = (" ".join(f"{name}{n}" for n in range(100)) for name in "ab")
+    rows = [(None, one), (5, f"{one} more"), (7, other), (7, "something else"), (9, f"{other} more")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((row["n_shingles"], row["component_id"]) for row in near_copy_groups(frame).collect())
+    assert found == [(1, 7), (98, 5), (98, 7), (99, 5), (99, 7)]
+
+
 @pytest.mark.parametrize("block_bytes", [8 << 20, 3000])
 def test_repeated_spans_match_a_plain_search(documents, rows, nothing, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_spans, "BLOCK_BYTES", block_bytes)
