@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of stored tables.
 
 Every job takes ``(spark, tables_dir)`` and returns one row for each row of
-the table it works on.
+the table it works on; reports say what their rows stand for.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.decontaminate import contamination
 from rentscope.llm.exact_dedup import find_copies
+from rentscope.llm.filter_audit import audit_filters
 from rentscope.llm.language_model import score_documents
 from rentscope.llm.main_text import extract_main_text
 from rentscope.llm.mixing import plan_copies, word_count
@@ -22,6 +23,8 @@ from rentscope.llm.repeated_spans import remove_repeated_spans
 from rentscope.llm.sharding import assign_shards
 from rentscope.llm.staging import stage
 from rentscope.llm.token_counts import count_tokens
+from rentscope.llm.token_files import read_token_files, write_token_files
+from rentscope.sources.workspace import new_job_dir
 
 SHARDS = 16
 GOOD = 0.7
@@ -132,3 +135,24 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return near_copy_groups(_table(spark, tables_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, by language, for every order of the filters."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all documents as token files and report from them where each document lies.
+
+    ``vocabulary`` defaults to word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    path = new_job_dir(spark, "token-files")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(_table(spark, tables_dir, "documents"), vocabulary, path)
+    return read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
