@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentscope.llm.words import SPACED, Texts, mix, split_words, text_slices
+from rentscope.llm.words import SPACED, Texts, mix, runs, split_words, text_slices
 
 END_ID = 2
 
 # Ids in a block; a longer document is a block of its own.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 
 # Bytes of text that a task encodes.
 TASK_BYTES = 1 << 26
@@ -35,6 +35,9 @@ TASK_BYTES = 1 << 26
 # Words a worker remembers before it starts afresh; this bounds memory only.
 REMEMBERED = 1 << 20
 
+# Words given to the tokenizer in one call; what it returns takes about a kilobyte for each.
+ENCODED_AT_ONCE = 1 << 13
+
 # A pair has to occur so often to be worth a rule, and a round has to replace
 # this share of the symbols to be followed by another.
 MIN_USES = 4
@@ -43,12 +46,6 @@ MIN_GAIN = 1 / 64
 PAIR_SLOTS = 20
 
 
-def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of consecutive runs: ``sizes[i]`` of them from ``starts[i]`` on."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
@@ -86,7 +83,10 @@ class WordEncoder:
         if not len(hashes):
             return
         words = [data[first:last].decode() for first, last in zip(starts.tolist(), ends.tolist())]
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = []
+        for first in range(0, len(words), ENCODED_AT_ONCE):
+            part = words[first : first + ENCODED_AT_ONCE]
+            found.extend(one.ids for one in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         at = np.searchsorted(self.known, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
