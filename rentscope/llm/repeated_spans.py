@@ -22,6 +22,7 @@ share costs its bucket one row from each block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.words import mix, prefix_hash, text_slices
+from rentscope.llm.words import SLICE_BYTES, mix, prefix_hash, text_slices
 
 SPAN = 50
 GRAM = 16
@@ -38,8 +39,10 @@ GRAM = 16
 # Text in a block; a bucket gets the suffixes of about as much.
 BLOCK_BYTES = 8 << 20
 
-# Documents whose suffixes the splitters are taken from.
+# Documents whose suffixes the splitters are taken from, and their least share of all:
+# some 30 suffixes for each block, however many blocks there are.
 SPLITTER_DOCUMENTS = 400
+SPLITTER_SHARE = 2**-14
 
 PLACE = np.uint64(0xFFFFFFFF)
 
@@ -215,24 +218,38 @@ def kept_bytes(block: Block, answers: pa.Table) -> pa.Table:
     runs = block.runs
     said = block.answers(answers, 1, "u1")[block.which]
     own = block.order[runs.row]
-    removed = ((said & REMOVED) > 0) | (own > block.smallest[block.which])
-    masks = np.where(removed, np.uint64(0), block.answers(answers, 2, "u8")[block.which])
+    whole = ((said & REMOVED) > 0) | (own > block.smallest[block.which])
+    masks = np.where(whole, np.uint64(0), block.answers(answers, 2, "u8")[block.which])
     some = np.flatnonzero(masks)
     bits = (masks[some, None] >> np.arange(SPAN - GRAM + 1, dtype=np.uint64)) & np.uint64(1)
     which, shift = np.nonzero(bits)
-    begins = np.concatenate((runs.start[removed], runs.start[some[which]] + shift))
-    ends = np.concatenate(((runs.start + runs.strings)[removed] + SPAN - 1, runs.start[some[which]] + shift + SPAN))
-    size = len(block.data)
-    change = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    gone = np.cumsum(change)[:size] > 0
-    opens = gone.copy()
-    opens[1:] &= ~gone[:-1]
-    heads = block.offsets[:-1][np.diff(block.offsets) > 0]
-    opens[heads] = gone[heads]
-    running = np.concatenate(([0], np.cumsum(gone)))[block.offsets]
-    spans = np.concatenate(([0], np.cumsum(opens)))[block.offsets]
+    begins = np.concatenate((runs.start[whole], runs.start[some[which]] + shift))
+    ends = np.concatenate(((runs.start + runs.strings)[whole] + SPAN - 1, runs.start[some[which]] + shift + SPAN))
+    begins.sort()
+    ends.sort()
     lengths = np.diff(block.offsets)
-    left = np.concatenate(([0], np.cumsum(lengths - np.diff(running))))
+    gone = np.zeros(len(block.data), dtype=bool)
+    removed, spans = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+    # Counters take many times the room of the text, so a few documents are worked through at a time.
+    first = 0
+    while first < len(lengths):
+        last = int(np.searchsorted(block.offsets, block.offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = max(last, first + 1)
+        low, high = block.offsets[first], block.offsets[last]
+        opened = begins[np.searchsorted(begins, low) : np.searchsorted(begins, high)] - low
+        closed = ends[np.searchsorted(ends, low, side="right") : np.searchsorted(ends, high, side="right")] - low
+        change = np.bincount(opened, minlength=high - low + 1) - np.bincount(closed, minlength=high - low + 1)
+        part = np.cumsum(change)[:-1] > 0
+        gone[low:high] = part
+        offsets = block.offsets[first : last + 1] - low
+        heads = part.copy()
+        heads[1:] &= ~part[:-1]
+        filled = offsets[:-1][np.diff(offsets) > 0]
+        heads[filled] = part[filled]
+        removed[first:last] = np.diff(np.concatenate(([0], np.cumsum(part)))[offsets])
+        spans[first:last] = np.diff(np.concatenate(([0], np.cumsum(heads)))[offsets])
+        first = last
+    left = np.concatenate(([0], np.cumsum(lengths - removed)))
     kept = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(lengths), [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(block.data[~gone])]
     )
@@ -240,8 +257,8 @@ def kept_bytes(block: Block, answers: pa.Table) -> pa.Table:
         {
             "doc_id": block.doc_id,
             "n_bytes": lengths.astype(np.int64),
-            "n_removed": np.diff(running).astype(np.int64),
-            "n_spans": np.diff(spans).astype(np.int64),
+            "n_removed": removed,
+            "n_spans": spans,
             "kept": kept.cast(pa.binary()),
         }
     )
@@ -259,17 +276,21 @@ def remove_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: st
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     amount = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     blocks = max(-(-(amount[0] or 0) // BLOCK_BYTES), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30))
-    share = min(SPLITTER_DOCUMENTS / max(amount[1], 1), 1.0)
-    sample = texts.where(draw <= int(share * (1 << 30))).select("text").limit(4 * SPLITTER_DOCUMENTS).collect()
-    leads = [
-        runs_of_slice(part.data, part.offsets).lead
-        for part in text_slices(pa.array([row["text"] for row in sample], pa.string()))
-    ]
-    leads = np.sort(np.concatenate(leads or [np.zeros(0, np.uint64)]))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    share = min(max(SPLITTER_DOCUMENTS / max(amount[1], 1), SPLITTER_SHARE), 1.0)
+
+    def send_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                leads = runs_of_slice(part.data, part.offsets).lead.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(leads)], names=["lead"])
+
+    sampled = texts.where(draw <= int(share * (1 << 30))).select("text")
+    leads = sampled.mapInArrow(send_leads, "lead long").toPandas()["lead"].to_numpy(dtype=np.int64).view(np.uint64)
+    leads = np.sort(leads)
     splitters = np.unique(leads[np.arange(1, blocks) * len(leads) // blocks]) if len(leads) else leads
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
     def send_suffixes(table: pa.Table) -> pa.Table:
         block, number = Block(table, splitters), table.column("block")[0].as_py()
