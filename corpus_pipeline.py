@@ -4,6 +4,9 @@
 and returns a DataFrame; ``run`` writes every result to the shared folder and
 hands what it reads back to the next step. All steps but the last return the
 columns they were given.
+
+``docs`` has to be read from files: a row is known by its place in them, so rows
+that share an id, or have none, are kept or dropped each for itself.
 """
 
 from __future__ import annotations
@@ -19,33 +22,42 @@ from rentscope.llm.quality import score_quality
 from rentscope.llm.sharding import assign_shards
 from rentscope.llm.staging import stage
 
+ROW = "_row_place"
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the place of each row in the stored files."""
+    return docs.select("*", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias(ROW))
+
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without those whose id is in ``dropped(doc_id)``."""
-    gone = stage(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), name)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]), "left_anti")
+def _without(placed: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The rows whose place is not in ``dropped(doc_id)``."""
+    return placed.join(stage(dropped.select(F.col("doc_id").alias(ROW)), name), ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    labels = labels.select("doc_id", F.col("quality").alias("label"))
-    scores = score_quality(docs, labels, F.lit(True))
-    return _without(docs, scores.where(F.col("score") < GOOD), "rejected-documents")
+    placed = _placed(docs)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    known = placed.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "label")
+    scores = score_quality(placed, known, F.lit(True), doc_id=ROW)
+    return _without(placed, scores.where(F.col("score") < GOOD), "rejected-documents")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies.
+    """Keep the first stored document of each group of near-copies.
 
     Near-copies share four fifths of their five-word sequences.
     """
-    groups = near_copy_groups(docs, words=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id"), "near-copies")
+    placed = _placed(docs)
+    groups = near_copy_groups(placed, doc_id=ROW, words=5, percent=80)
+    return _without(placed, groups.where("doc_id <> component_id"), "near-copies")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return drop_contaminated(_placed(docs), benchmark, doc_id=ROW).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,30 +3,31 @@
 All n-grams have one global order, that of their 64-bit hashes. Cutting the
 order into fragments cuts every document's set the same way. Two sets that
 differ in at most d n-grams agree on at least one of d + 1 fragments, so
-documents that share a whole fragment are the only candidates; a common
-n-gram, line or passage alone makes none. The overlap of a candidate pair is
-counted fragment by fragment and summed.
-
-Candidates that hang together form a family. Large families are compared block
-by block inside tasks, which return only as many links as connect what they
-hold: pairs are never listed.
+documents that share a whole fragment are the only candidates. The overlap of a
+candidate pair is counted fragment by fragment and summed.
+
+A passage that many documents quote can fill a small fragment in some of them.
+So candidates are first held against each other by sketches, which show that two
+sets differ in too many n-grams without moving their texts. What still hangs
+together forms a family. Large groups are compared block by block inside tasks,
+which return only as many links as connect what they hold: pairs are never listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.decontaminate import FILTER_BITS, filter_of
 from rentscope.llm.graph import components
 from rentscope.llm.staging import stage
-from rentscope.llm.words import SPACED, mix, ngram_hashes, split_words, text_slices
+from rentscope.llm.words import SPACED, mix, ngram_hashes, runs, split_words, text_slices
 
 WORDS = 3
 PERCENT = 90
@@ -38,8 +39,14 @@ LEVEL_GROWTH = 1.35
 # small families.
 BLOCK_SETS = 1024
 
-# n-grams in a fragment of the global order when overlaps are counted.
-FRAGMENT_GRAMS = 4096
+# Fewest classes of n-grams in a sketch; larger sets have half as many again as n-grams, or more.
+SKETCH_BITS = 512
+
+# Sketches that a task holds.
+TASK_SKETCHES = 1 << 16
+
+# The global order is cut into 2 ** FRAGMENT_BITS fragments when overlaps are counted.
+FRAGMENT_BITS = 3
 
 
 def ngram_sets(texts, length: int) -> Iterator[np.ndarray]:
@@ -106,17 +113,36 @@ def fragment_keys(grams: np.ndarray, levels: Levels) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each class of n-grams, whether the set has an odd number of them.
+
+    Sets whose sketches differ in d bits differ in at least d n-grams. The number
+    of classes is a power of two, so a long sketch can be folded to a shorter one.
+    """
+    classes = max(SKETCH_BITS, 1 << (len(grams) * 3 // 2).bit_length())
+    counts = np.bincount((grams >> np.uint64(20)).astype(np.int64) % classes, minlength=classes)
+    return np.packbits(counts % 2 == 1).tobytes()
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, all as short as the shortest."""
+    width = min(map(len, sketches)) // 8
+    words = (np.frombuffer(one, dtype=np.uint64).reshape(-1, width) for one in sketches)
+    return np.stack([np.bitwise_xor.reduce(one, axis=0) for one in words])
+
+
 def _sets(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, the size of its n-gram set, and ``set_key``, equal for equal sets."""
+    """``doc_id``, the size of its n-gram set, ``set_key``, equal for equal sets, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [g for texts in text_slices(batch.column(1)) for g in ngram_sets(texts, words)]
             columns = [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), pa.array(_set_keys(sets))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key"])
+            columns.append(pa.array([sketch(g) for g in sets], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long, sketch binary")
 
 
 def _texts_by_set(documents: DataFrame, words: int) -> DataFrame:
@@ -164,41 +190,70 @@ def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a list, at most one less than there are sets.
 
-    The n-grams' global order is cut into fragments. A fragment's membership
-    matrix times its transpose holds the overlaps within it, and the products
-    add up to every pair's overlap.
+    The n-grams' global order is cut into fragments. A set's overlaps with the
+    others are counted in one fragment after another and added up; a pair is
+    dropped once the fragments left can't make it similar.
     """
     sizes = np.array([len(one) for one in sets])
     grams = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    place = np.cumsum(np.concatenate(([False], grams[1:] != grams[:-1])))
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = min(FRAGMENT_GRAMS, int(place[-1]) + 1)
-    cuts = np.searchsorted(place, np.arange(0, place[-1] + width + 1, width))
-    for first, last in zip(cuts[:-1], cuts[1:]):
-        if first < last:
-            member = np.zeros((len(sets), width), dtype=np.float32)
-            member[owner[first:last], place[first:last] - place[first]] = 1
-            common += member @ member.T
-    union = sizes[:, None] + sizes[None, :] - common
-    similar = common * 100 >= union * percent
-    links, waiting = [], np.ones(len(sets), dtype=bool)
-    for root in range(len(sets)):
+    fragment = (grams >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
+    places = np.repeat(np.arange(len(sets)), sizes) << FRAGMENT_BITS | fragment
+    widths = np.bincount(places, minlength=len(sets) << FRAGMENT_BITS).reshape(len(sets), -1)
+    starts = (np.cumsum(widths) - widths.ravel()).reshape(widths.shape)
+    left = sizes[:, None] - np.cumsum(widths, axis=1)
+    grams = np.unique(grams, return_inverse=True)[1]
+    member = np.zeros(len(grams), dtype=bool)
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        own = grams[starts[one, 0] : starts[one, 0] + sizes[one]]
+        member[own] = True
+        common = np.zeros(len(others), dtype=np.int64)
+        for part in range(widths.shape[1]):
+            width = widths[others, part]
+            hits = np.concatenate(([0], np.cumsum(member[grams[runs(starts[others, part], width)]])))
+            ends = np.cumsum(width)
+            common += hits[ends] - hits[ends - width]
+            most = common + np.minimum(left[one, part], left[others, part])
+            stays = most * (100 + percent) >= (sizes[one] + sizes[others]) * percent
+            others, common = others[stays], common[stays]
+        member[own] = False
+        return others
+
+    return spanning_tree(len(sets), similar)
+
+
+def spanning_tree(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect what ``similar`` does; it picks those of some items that one is linked to.
+
+    An item is only held against those that no link has reached yet.
+    """
+    links, waiting = [], np.ones(count, dtype=bool)
+    for root in range(count):
         if not waiting[root]:
             continue
         waiting[root] = False
         reached = [root]
-        while reached:
+        while reached and waiting.any():
             one = reached.pop()
-            more = np.flatnonzero(similar[one] & waiting)
+            more = similar(one, np.flatnonzero(waiting))
             waiting[more] = False
             links.extend((one, int(other)) for other in more)
             reached.extend(more.tolist())
     return links
 
 
+def possible_links(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose sizes and sketches don't rule out that they are similar."""
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        differences = np.bitwise_count(sketches[one] ^ sketches[others]).sum(axis=1, dtype=np.int64)
+        both, own = sizes[others], sizes[one]
+        fits = np.minimum(both, own) * 100 >= np.maximum(both, own) * percent
+        return others[fits & (differences * (100 + percent) <= (both + own) * (100 - percent))]
+
+    return spanning_tree(len(sizes), similar)
+
+
 def near_copy_groups(
     documents: DataFrame,
     doc_id: str = "doc_id",
@@ -219,7 +274,9 @@ def near_copy_groups(
     filled = sets.where("n_shingles > 0")
     nodes = stage(
         filled.groupBy(F.col("set_key").alias("node")).agg(
-            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+            F.min("doc_id").alias("first_id"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("sketch").alias("sketch"),
         ),
         "distinct-sets",
     )
@@ -235,27 +292,10 @@ def near_copy_groups(
 
 def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links enough to connect whatever is connected, as node pairs ``a, b``."""
-    # Few keys are in more than one set. The second pass over the texts makes
-    # all keys anew, which costs less than storing them, and shuffles only those
-    # that a filter of fixed size takes for shared; the join drops the rest.
-    keys = _keyed_sets(documents, words, percent)
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = stage(shared.where("hub < last").select("key", "hub"), "shared-keys")
-    flags = documents.sparkSession.sparkContext.broadcast(filter_of(shared.select(F.col("key").alias("hash"))))
-    keys = _keyed_sets(documents, words, percent, flags)
-    candidates = keys.join(shared, "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    families = components(candidates)
-
-    # Members of a family are dealt into blocks, and each pair of blocks meets
-    # once: a row is repeated for each block, never for each other member.
-    blocks = families.groupBy("component").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks")
-    )
+    families = components(_candidates(documents, nodes, words, percent))
+    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     placed = stage(
-        families.join(blocks, "component")
-        .join(nodes, "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select("node", "component", "blocks", "block", "first_id"),
+        families.join(sizes, "component").join(nodes, "node").select("node", "component", "members", "first_id"),
         "family-members",
     )
     # Most texts are in no family. A filter of fixed size keeps them from being
@@ -269,35 +309,88 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
     # An id may be missing or stand for several texts, so the set has to agree too.
     documents = _texts_by_set(documents.where(may_be_member(F.xxhash64("doc_id"))), words)
-    meetings = max(placed.agg(F.sum("blocks")).first()[0] or 0, 1)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = (
-        documents.join(
-            placed, (F.col("set_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-        )
-        .select("text", "node", "component", "block", other.alias("other"))
-        .withColumn(
-            "meeting",
-            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")),
-        )
-        .withColumn("task", F.pmod("meeting", F.lit(-(-meetings // BLOCK_SETS))))
-        .select("task", "meeting", "node", "text")
+    own = documents.join(
+        placed, (F.col("set_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     )
+    copies = placed.agg(F.sum(blocks_of("members"))).first()[0]
+    met = _met_in_blocks(own, "component", copies, BLOCK_SETS).select("task", "meeting", "node", "text")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        nodes_here = table.column("node").to_numpy()
-        order = np.lexsort((nodes_here, table.column("meeting").to_numpy()))
-        meeting = table.column("meeting").to_numpy()[order]
         grams = [g for texts in text_slices(table.column("text")) for g in ngram_sets(texts, words)]
-        found = []
-        starts = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1])))
-        for first, last in zip(starts, np.append(starts[1:], len(order))):
-            _, own = np.unique(nodes_here[order[first:last]], return_index=True)
-            own = order[first:last][own]
-            links = spanning_links([grams[row] for row in own], percent)
-            found.extend((nodes_here[own[x]], nodes_here[own[y]]) for x, y in links)
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return _links_of_meetings(table, lambda rows: spanning_links([grams[row] for row in rows], percent))
 
     return met.groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def blocks_of(members: str) -> Column:
+    """Blocks that a group of so many sets is dealt into."""
+    return F.ceil(F.col(members) / BLOCK_SETS).cast("int")
+
+
+def _met_in_blocks(rows: DataFrame, group: str, copies: int | None, per_task: int) -> DataFrame:
+    """Repeat ``rows`` so that each two blocks of a group meet once: adds ``meeting`` and ``task``.
+
+    A row is repeated for each block, never for each other member. ``members``
+    is the size of a row's group, and ``copies`` the number of rows that result.
+    """
+    block = F.pmod(F.xxhash64("node"), blocks_of("members")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks_of("members") - 1))
+    met = rows.withColumn("block", block).withColumn("other", other)
+    meeting = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    tasks = -(-max(copies or 0, 1) // per_task)
+    return met.withColumn("meeting", meeting).withColumn("task", F.pmod("meeting", F.lit(tasks)))
+
+
+def _links_of_meetings(table: pa.Table, connect: Callable[[np.ndarray], list[tuple[int, int]]]) -> pa.Table:
+    """Links ``a, b`` that ``connect`` finds among the rows of each meeting, every set taken once."""
+    nodes, meeting = table.column("node").to_numpy(), table.column("meeting").to_numpy()
+    order = np.lexsort((nodes, meeting))
+    meeting, ordered = meeting[order], nodes[order]
+    new = np.concatenate(([True], meeting[1:] != meeting[:-1]))
+    order = order[new | np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+    meeting = table.column("meeting").to_numpy()[order]
+    starts = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1])))
+    found = []
+    for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        own = order[first:last]
+        if len(own) > 1:
+            found.extend((nodes[own[x]], nodes[own[y]]) for x, y in connect(own))
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _candidates(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets, and few others."""
+    # Few keys are in more than one set. The second pass over the texts makes
+    # all keys anew, which costs less than storing them, and shuffles only those
+    # that a filter of fixed size takes for shared; the join drops the rest.
+    keys = _keyed_sets(documents, words, percent)
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    flags = documents.sparkSession.sparkContext.broadcast(
+        filter_of(shared.where("first < last").select(F.col("key").alias("hash")))
+    )
+    keys = stage(_keyed_sets(documents, words, percent, flags).distinct(), "shared-keys")
+    # Copies share most of their keys, so many keys stand for one and the same group of sets.
+    groups = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("x"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+    )
+    groups = stage(
+        groups.where("members > 1").groupBy("members", "x", "y").agg(F.min("key").alias("key")).drop("x", "y"), "key-groups"
+    )
+    rows = keys.join(groups, "key").join(nodes.select("node", "n_shingles", "sketch"), "node")
+    copies = groups.agg(F.sum(F.col("members") * blocks_of("members"))).first()[0]
+    met = _met_in_blocks(rows, "key", copies, TASK_SKETCHES)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sizes = table.column("n_shingles").to_numpy()
+        sketches = table.column("sketch").to_pylist()
+        return _links_of_meetings(
+            table, lambda rows: possible_links(sizes[rows], folded([sketches[row] for row in rows]), percent)
+        )
+
+    found = met.select("task", "meeting", "node", "n_shingles", "sketch")
+    return found.groupBy("task").applyInArrow(compare, "a long, b long")
