@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.params import SEARCH_FILTER, SEARCH_PAGE_SIZE
 
 
-def search_condition(params: dict | None = None) -> F.Column:
-    """The search as one boolean column; text comparisons are exact and NULL never matches."""
+def search_criteria(params: dict | None = None) -> dict[str, F.Column]:
+    """The search's condition on each catalog column; text comparisons are exact and NULL never matches."""
     p = {**SEARCH_FILTER, **(params or {})}
-    return (
-        F.col("latitude").between(p["lat_min"], p["lat_max"])
-        & F.col("longitude").between(p["lon_min"], p["lon_max"])
-        & F.col("price").between(p["price_min"], p["price_max"])
-        & F.col("class").isin(*p["classes"])
-        & F.col("bedrooms").isin(*p["bedrooms"])
-        & F.col("bathrooms").isin(*p["bathrooms"])
-        & (F.col("availability") == p["availability"])
-        & (F.col("sale_or_rent") == p["sale_or_rent"])
-        & (F.col("area") == p["area"])
-        & (F.col("laundry_access") == p["laundry_access"])
-    )
+    return {
+        "latitude": F.col("latitude").between(p["lat_min"], p["lat_max"]),
+        "longitude": F.col("longitude").between(p["lon_min"], p["lon_max"]),
+        "class": F.col("class").isin(*p["classes"]),
+        "availability": F.col("availability") == p["availability"],
+        "sale_or_rent": F.col("sale_or_rent") == p["sale_or_rent"],
+        "area": F.col("area") == p["area"],
+        "price": F.col("price").between(p["price_min"], p["price_max"]),
+        "bedrooms": F.col("bedrooms").isin(*p["bedrooms"]),
+        "bathrooms": F.col("bathrooms").isin(*p["bathrooms"]),
+        "laundry_access": F.col("laundry_access") == p["laundry_access"],
+    }
+
+
+def search_condition(params: dict | None = None) -> F.Column:
+    """The whole search as one boolean column."""
+    return reduce(and_, search_criteria(params).values())
 
 
 def search_filter(catalog: DataFrame, params: dict | None = None) -> DataFrame:
@@ -32,6 +40,32 @@ def search_filter(catalog: DataFrame, params: dict | None = None) -> DataFrame:
     )
 
 
+def loss_reasons(lost: DataFrame, catalog: DataFrame, params: dict | None = None) -> DataFrame:
+    """Why each lost listing is gone, as far as the site's index shows, and the criteria it fails.
+
+    ``removed`` from the index, ``status_changed`` (no longer available),
+    ``no_longer_matches`` the search, or ``unexplained``. ``lost`` has one row per
+    ``url`` with its ``lost_date``.
+    """
+    fails = [
+        F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in search_criteria(params).items()
+    ]
+    index = catalog.where("url IS NOT NULL").dropDuplicates(["url"])
+    index = index.select("url", F.array_compact(F.array(*fails)).alias("failed"))
+    reason = (
+        F.when(F.col("failed").isNull(), "removed")
+        .when(F.array_contains("failed", "availability"), "status_changed")
+        .when(F.size("failed") > 0, "no_longer_matches")
+        .otherwise("unexplained")
+    )
+    return lost.select("url", "lost_date").join(index, "url", "left").select(
+        "url",
+        "lost_date",
+        reason.alias("reason"),
+        F.coalesce("failed", F.array().cast("array<string>")).alias("failed_criteria"),
+    )
+
+
 def search_page(catalog: DataFrame, skip: int = 0, top: int = SEARCH_PAGE_SIZE, params: dict | None = None) -> DataFrame:
     """One page of the search results ordered by address (code points), then url.
 

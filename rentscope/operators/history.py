@@ -68,14 +68,18 @@ class Spells:
         return self.df.drop("first_seq", "last_seq")
 
 
-def time_active(spells: Spells) -> DataFrame:
-    """Days from each stay's first run to its end run (open stays: to the last complete run)."""
+def _days_active(spells: Spells) -> F.Column:
     last = F.lit(spells.order.last_run).cast("bigint")
     end = F.coalesce(F.col("end_run_id"), last)
+    return F.datediff(run_date(end), run_date("first_run_id")).cast("int")
+
+
+def time_active(spells: Spells) -> DataFrame:
+    """Days from each stay's first run to its end run (open stays: to the last complete run)."""
     return spells.df.select(
         "url",
         "spell_no",
-        F.datediff(run_date(end), run_date("first_run_id")).cast("int").alias("days_active"),
+        _days_active(spells).alias("days_active"),
         F.col("end_run_id").isNull().alias("open"),
     )
 
@@ -123,6 +127,31 @@ def time_to_loss(active: DataFrame) -> DataFrame:
     )
 
 
+def listing_survival(spells: Spells, catalog: DataFrame) -> DataFrame:
+    """Share of listings still on offer after so many days, by bedrooms (Kaplan-Meier).
+
+    Leaving open stays out would make stays look short: those that last are the
+    ones still open. Here each counts among the listings at risk for as long as it
+    was seen. Stays that began with the first run are left out, since they may
+    have begun before it. One row per number of days after which a stay ended.
+    """
+    rooms = catalog.where("url IS NOT NULL").select("url", "bedrooms").dropDuplicates(["url"])
+    stays = spells.df.where("first_seq > 1").withColumn("days", _days_active(spells)).join(rooms, "url", "left")
+    per_day = stays.groupBy("bedrooms", "days").agg(
+        F.count(F.lit(1)).alias("stays"), F.count("end_run_id").alias("ended")
+    )
+    # At most one row per group and number of days from here on.
+    by_days = Window.partitionBy("bedrooms").orderBy("days")
+    left = F.sum("stays").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    so_far = by_days.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_day.withColumn("at_risk", left)
+        .withColumn("still_listed", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+        .where("ended > 0")
+        .select("bedrooms", "days", "at_risk", "ended", "still_listed")
+    )
+
+
 # Rank accuracy of the approximate percentiles: 1 / APPROX_ACCURACY of n.
 APPROX_ACCURACY = 10_000
 
@@ -206,6 +235,39 @@ def distinct_listings_approx(snapshot: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
+# Size of a stored summary: 2 ** SKETCH_LOG2 registers, a standard error of some 0.7%.
+SKETCH_LOG2 = 14
+
+
+def store_run_sketches(snapshot: DataFrame, path: str) -> None:
+    """Write a distinct-count summary of each run's URLs to its own partition of ``path``.
+
+    Runs in ``snapshot`` replace their summaries; those of other runs stay.
+    """
+    per_run = snapshot.groupBy("run_id").agg(F.hll_sketch_agg("url", SKETCH_LOG2).alias("sketch"))
+    per_run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
+def distinct_listings_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct URLs of every period from one run to another, from stored summaries."""
+    runs = sketches.select(F.col("run_id").cast("bigint").alias("run_id"), "sketch")
+    # One row per run; numbering them needs no partitioning.
+    numbered = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("seq"))
+    starts = numbered.select(F.col("run_id").alias("from_run_id"), F.col("seq").alias("from_seq"))
+    spans = (
+        runs.join(numbered, "run_id")
+        .withColumn("from_seq", F.explode(F.sequence(F.lit(1), F.col("seq"))))
+        .join(starts, "from_seq")
+    )
+    so_far = Window.partitionBy("from_run_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    return spans.select(
+        "from_run_id",
+        F.col("run_id").alias("to_run_id"),
+        (F.col("seq") - F.col("from_seq") + 1).cast("bigint").alias("runs"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("approx_urls"),
+    )
+
+
 # Check SQL (DuckDB) for the price of each lost listing at its latest loss.
 PRICE_BEFORE_LOSS_SQL = """
 SELECT url, price_text,

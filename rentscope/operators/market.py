@@ -134,3 +134,46 @@ def relisted_units(spells: Spells, records: DataFrame, live: DataFrame) -> DataF
         F.col("first_run_id").alias("relisted_run_id"),
         F.datediff(run_date("first_run_id"), run_date(F.col("previous.end"))).alias("days_gone"),
     )
+
+
+def price_band(rent: F.Column) -> F.Column:
+    """Number of digits and leading two digits of an amount in cents; it never falls as the rent rises."""
+    cents = (rent * 100).cast("bigint").cast("string")
+    return F.length(cents) * 100 + F.substring(cents, 1, 2).cast("int")
+
+
+def rent_commute_frontier(live: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Live listings that no other with as many bedrooms beats on both rent and travel time.
+
+    ``live`` holds Live rows; those without a planned trip or a readable rent are
+    no candidates. Listings equal in both values stay or go together.
+
+    Each rent keeps its fastest trip before anything is put in order, and bands of
+    rents are pruned side by side, so no task sorts a whole group.
+    """
+    rooms = catalog.where("url IS NOT NULL").select("url", "bedrooms").dropDuplicates(["url"])
+    listed = live.where("transit_status = 'ok'").select(
+        "url",
+        "address",
+        parse_price(F.col("price_text")).alias("rent"),
+        F.col("shortest.duration_sec").alias("duration_sec"),
+        F.col("shortest.transfers").alias("transfers"),
+    )
+    listed = listed.where("rent IS NOT NULL AND duration_sec IS NOT NULL").join(rooms, "url", "left")
+    # Listings without a number of bedrooms are a group of their own.
+    listed = listed.withColumn("rooms", F.coalesce("bedrooms", F.lit(-1)))
+    fastest = listed.groupBy("rooms", "rent").agg(F.min("duration_sec").alias("duration_sec"))
+    fastest = fastest.withColumn("band", price_band(F.col("rent")))
+    lower = Window.partitionBy("rooms").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = fastest.groupBy("rooms", "band").agg(F.min("duration_sec").alias("best"))
+    bands = bands.select("rooms", "band", F.min("best").over(lower).alias("best_below"))
+    cheaper = Window.partitionBy("rooms", "band").orderBy("rent").rowsBetween(Window.unboundedPreceding, -1)
+    beaten_by = F.least("best_below", F.min("duration_sec").over(cheaper))
+    frontier = (
+        fastest.join(bands, ["rooms", "band"])
+        .withColumn("beaten_by", beaten_by)
+        .where("beaten_by IS NULL OR duration_sec < beaten_by")
+        .select("rooms", "rent", "duration_sec")
+    )
+    kept = lookup_join(listed, frontier, ["rooms", "rent", "duration_sec"], "inner")
+    return kept.select("url", "address", "bedrooms", "rent", "duration_sec", "transfers")

@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.operators import addresses, catalog, display, enrich, geocode, history, lifecycle, pages
-from rentscope.operators import market, replay, search, transit
+from rentscope.operators import address_match, addresses, catalog, details, display, enrich, geocode, history
+from rentscope.operators import lifecycle, market, pages, places, replay, search, transit
 from rentscope.params import LOST_STATUS
 from rentscope.schemas import LIVE, LOST
 from rentscope.sources import state as state_io
@@ -71,9 +71,11 @@ class Crawl:
         return pages.extract_listings(self.listing_pages(run_id), keep=True)
 
     def fetches(self) -> DataFrame:
-        """Records of all fetches: of new listings and of those visited again."""
+        """Advertised details at all fetches: of new listings and of those visited again."""
         fetched = self.t.listing_pages.unionByName(self.t.recheck_pages)
-        return pages.parsed_pages(fetched, keep=True).where("parsed").select("run_id", "url", "price_text")
+        found = pages.parsed_pages(fetched, keep=True).where("parsed")
+        included = F.coalesce("included", F.array().cast("array<string>")).alias("included")
+        return found.select("run_id", "url", F.col("address_text").alias("raw_address"), "price_text", "sqft_text", included)
 
     def geocode_cache(self) -> DataFrame:
         return geocode.geocode_cache(self.t.geocode_responses)
@@ -456,6 +458,32 @@ def distinct_listings_approx(spark: SparkSession, d: str) -> DataFrame:
     return history.distinct_listings_approx(Crawl(spark, d).snapshot())
 
 
+def listing_survival(spark: SparkSession, d: str) -> DataFrame:
+    """How long listings stay on offer, those still listed included."""
+    c = Crawl(spark, d)
+    return history.listing_survival(_spells(c), c.t.catalog)
+
+
+def turnover_nearby(spark: SparkSession, d: str) -> DataFrame:
+    """Listing turnover within two kilometres of every place where a listing stood."""
+    c = Crawl(spark, d)
+    return places.turnover_nearby(_spells(c).table(), c.t.catalog)
+
+
+def distinct_listings_by_period(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct listings of every period of runs, from one stored summary per run."""
+    path = f"{new_job_dir(spark, 'run-sketches')}/sketches"
+    history.store_run_sketches(Crawl(spark, d).snapshot(), path)
+    return history.distinct_listings_by_period(spark.read.parquet(path))
+
+
+def geocode_fallback(spark: SparkSession, d: str) -> DataFrame:
+    """Coordinates of all listing addresses, also of those the geocoder knows in another spelling."""
+    c = Crawl(spark, d)
+    wanted = c.records().select("address").unionByName(c.t.live_state.select("address"))
+    return address_match.geocode_fallback(wanted, c.geocode_cache())
+
+
 # -- all runs folded over the saved state ------------------------------------------------------
 
 
@@ -489,17 +517,53 @@ def replay_state_history(spark: SparkSession, d: str) -> DataFrame:
     return replay.per_run(r.iv, r.order.df)
 
 
-def live_state_history(spark: SparkSession, d: str) -> DataFrame:
-    """The whole Live and Lost tables, trip options included, as they stood after every applied run."""
+def _state_rows(c: Crawl) -> tuple[DataFrame, replay.RunOrder]:
+    """Whole Live and Lost rows with the applied runs after which they held, and those runs."""
     from rentscope.plans.incremental import enriched_records
 
-    c = Crawl(spark, d)
     r = Replay(c)
     added = pages.records_from_parsed(r.parsed)
     added = added.join(r.iv.select("url", F.col("origin_run").alias("run_id")), ["run_id", "url"], "left_semi")
     added = enriched_records(added, c.t.geocode_responses, c.t.plan_responses)
-    rows = replay.interval_rows(r.iv, c.t.live_state, c.t.lost_state, added)
-    return replay.full_rows_per_run(rows, r.order.df)
+    return replay.interval_rows(r.iv, c.t.live_state, c.t.lost_state, added), r.order
+
+
+def live_state_history(spark: SparkSession, d: str) -> DataFrame:
+    """The whole Live and Lost tables, trip options included, as they stood after every applied run."""
+    rows, order = _state_rows(Crawl(spark, d))
+    return replay.full_rows_per_run(rows, order.df)
+
+
+def _live_now(c: Crawl) -> DataFrame:
+    """The Live rows after the last applied run; the saved ones if no run was applied."""
+    rows, order = _state_rows(c)
+    return rows.where((F.col("state") == "live") & (F.col("to_seq") == order.n)) if order.n else lifecycle.prior_live(
+        c.t.live_state
+    )
+
+
+def rent_commute_frontier(spark: SparkSession, d: str) -> DataFrame:
+    """Live listings that no other of their size beats on both rent and travel time."""
+    c = Crawl(spark, d)
+    return market.rent_commute_frontier(_live_now(c), c.t.catalog)
+
+
+def loss_reasons(spark: SparkSession, d: str) -> DataFrame:
+    """Why each listing that is lost after the last applied run is gone."""
+    c = Crawl(spark, d)
+    r = Replay(c)
+    now = r.iv.where((F.col("state") == "lost") & (F.col("to_seq") == r.order.n))
+    return catalog.loss_reasons(now if r.order.n else lifecycle.dedup_keep_last_lost(c.t.lost_state), c.t.catalog)
+
+
+def listing_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Each listing's advertised details over time: one row per version."""
+    return details.listing_versions(Crawl(spark, d).fetches())
+
+
+def extraction_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Missing values per run and extracted field, against all earlier runs."""
+    return details.extraction_gaps(Crawl(spark, d).fetches())
 
 
 def price_changes(spark: SparkSession, d: str) -> DataFrame:

@@ -157,6 +157,19 @@ def _land(rows: DataFrame, landing: str, batch_id: int, schema: str) -> list[int
     return [int(r) for r in _batch_ids(rows.sparkSession.read.schema(schema).parquet(path), "run_id")]
 
 
+def _first_to_redo(landed: DataFrame, batch_id: int, touched: list[int]) -> int:
+    """The earliest run that a batch changes: one it brings pages of, or whose page size it lowers.
+
+    A search's page size is its smallest offset in any run, so a page of a later
+    run can show that an earlier one has a gap.
+    """
+    before = search.page_sizes(landed.where(F.col("batch") < batch_id)).withColumnRenamed("page_size", "old_size")
+    sizes = search.page_sizes(landed).join(before, "search_id", "left")
+    resized = sizes.where(~F.col("page_size").eqNullSafe(F.col("old_size")))
+    earliest = landed.join(resized, "search_id", "left_semi").agg(F.min("run_id")).first()[0]
+    return min([*touched, earliest] if earliest is not None else touched)
+
+
 def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """``appeared`` / ``gone`` events at each stay boundary across the complete runs, once each."""
     landing, events = f"{work}/landing", f"{work}/events"
@@ -165,7 +178,8 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
         touched = _land(search.parse_search_pages(batch), landing, batch_id, LINKS)
         if not touched:
             return
-        crawl = search.SearchCrawl(spark.read.schema(LINKS).parquet(landing), keep=False, parsed=True)
+        landed = spark.read.schema(f"{LINKS}, batch bigint").parquet(landing)
+        crawl = search.SearchCrawl(landed, keep=False, parsed=True)
         complete = crawl.run_completeness().where("complete").select("run_id")
         snap = crawl.snapshot().join(complete, "run_id", "left_semi").select("run_id", "url")
         order = replay.RunOrder(spark, complete.select("run_id", F.lit(None).cast("timestamp_ntz").alias("run_ts")))
@@ -179,7 +193,7 @@ def listing_change_feed(spark: SparkSession, source: str, work: str, files_per_b
             .join(seq, "seq")
             .select("run_id", "url", F.lit("gone").alias("event"))
         )
-        first = min(touched)
+        first = _first_to_redo(landed, batch_id, touched)
         # A row without an event for each run, so that a run's old events go even
         # where none takes their place.
         runs = crawl.run_completeness().select("run_id", F.lit(None).alias("url"), F.lit(None).alias("event"))
@@ -219,8 +233,8 @@ def lifecycle_stream(
         touched += _land(listings, details_dir, batch_id, DETAILS)
         if not touched:
             return
-        first = min(touched)
-        landed = spark.read.schema(LINKS).parquet(links_dir)
+        landed = spark.read.schema(f"{LINKS}, batch bigint").parquet(links_dir)
+        first = _first_to_redo(landed, batch_id, touched)
         todo = landed.where(F.col("run_id") >= first)
         if todo.isEmpty():
             return

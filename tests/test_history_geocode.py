@@ -123,3 +123,33 @@ def test_hot_key_lookup_matches_plain_join(spark):
     plain = sorted(map(tuple, left.join(right, ["address"], "left").collect()), key=str)
     split = sorted(map(tuple, lookup_join(left, right, ["address"], "left", spread_by="id").collect()), key=str)
     assert split == plain and len(split) == 401
+
+
+def test_survival_counts_listings_still_on_offer(spark):
+    presence = {
+        "old": [20260302],                            # may have begun before the first run
+        "a": [20260303],                              # 1 day
+        "b": [20260303, 20260304],                    # 2 days
+        "c": [20260304, 20260305, 20260306, 20260309, 20260310],  # open after 6 days
+        "d": [20260309, 20260310],                    # open after 1 day
+        "e": [20260305],                              # 1 day, size unknown
+    }
+    rooms = spark.createDataFrame([(url, 2) for url in "abcd"], "url string, bedrooms int")
+    got = {tuple(row) for row in history.listing_survival(_spells(spark, presence), rooms).collect()}
+    assert got == {(2, 1, 4, 1, 0.75), (2, 2, 2, 1, 0.375), (None, 1, 1, 1, 0.0)}
+
+
+def test_periods_are_answered_from_one_summary_per_run(spark, scratch_dir):
+    seen = {run: {f"u{number}" for number in range(place * 300, place * 300 + 900)} for place, run in enumerate(RUNS)}
+
+    def rows(runs):
+        return spark.createDataFrame([(run, url) for run in runs for url in seen[run]], "run_id bigint, url string")
+
+    history.store_run_sketches(rows(RUNS[:4]), f"{scratch_dir}/runs")
+    history.store_run_sketches(rows(RUNS[4:]), f"{scratch_dir}/runs")
+    got = history.distinct_listings_by_period(spark.read.parquet(f"{scratch_dir}/runs")).collect()
+    assert len(got) == len(RUNS) * (len(RUNS) + 1) // 2
+    for row in got:
+        runs = [run for run in RUNS if row.from_run_id <= run <= row.to_run_id]
+        exact = len(set().union(*(seen[run] for run in runs)))
+        assert row.runs == len(runs) and abs(row.approx_urls - exact) <= 0.05 * exact

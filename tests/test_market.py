@@ -1,6 +1,7 @@
 """Prices, rents, relisted units and whole state rows, on hand-worked runs."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -113,3 +114,32 @@ def test_units_that_come_back_under_another_url(spark, live):
         ("q", "1 OAK Street", "upper", "p", RUNS[1], RUNS[1], 0),
         ("r", "1 Oak Street", "UPPER", "q", RUNS[2], RUNS[3], 5),
     }
+
+
+def test_frontier_keeps_what_no_other_listing_beats(spark):
+    """Made-up listings with many ties, against all pairs."""
+    draw = random.Random(6)
+    live, rooms = [], []
+    for number in range(400):
+        rent = draw.choice(["$99.50", "$100", "$999", "$1,000", "$1,050", "$2300", "$0", "Contact agent", None])
+        option = (draw.choice([None, *range(600, 640)]), 1, ["a"], [5])
+        live.append((f"u{number}", "x", rent, draw.choice(["ok", "ok", "ok", "no_route"]), option))
+        if number % 7:
+            rooms.append((f"u{number}", draw.choice([None, 1, 2])))
+    shape = "url string, address string, price_text string, transit_status string"
+    option = "shortest struct<duration_sec:bigint,transfers:int,routes:array<string>,headways_min:array<int>>"
+    catalog = spark.createDataFrame(rooms, "url string, bedrooms int")
+    got = market.rent_commute_frontier(spark.createDataFrame(live, f"{shape}, {option}"), catalog).collect()
+    sized = dict(rooms)
+    candidates = {
+        url: (sized.get(url), float(rent.strip("$").replace(",", "")), option[0])
+        for url, _, rent, status, option in live
+        if status == "ok" and option[0] is not None and rent not in (None, "Contact agent")
+    }
+    want = {
+        url
+        for url, (beds, rent, time) in candidates.items()
+        if not any(b == beds and r <= rent and t <= time and (r, t) != (rent, time) for b, r, t in candidates.values())
+    }
+    assert sorted(row.url for row in got) == sorted(want)
+    assert all((row.bedrooms, float(row.rent), row.duration_sec) == candidates[row.url] for row in got)

@@ -81,3 +81,39 @@ def test_fetch_health_counts_every_row(spark, small_dir, scratch_dir):
     assert sum(r["fetches"] for r in rows) == t.listing_pages.count()
     for r in rows:
         assert r["ok"] + r["not_found"] + r["server_error"] + r["other_status"] + r["failed"] == r["fetches"]
+
+
+def test_a_smaller_page_size_reopens_earlier_runs(spark, scratch_dir):
+    """A later run shows pages between those of an earlier one, which is then incomplete.
+
+    The search pages are made up. Run by run and all at once have to agree.
+    """
+    import datetime as dt
+
+    from rentscope.schemas import CRAWL_RUNS, LISTING_PAGES, LIVE, LOST, SEARCH_PAGES
+
+    def page(run, skip, *names):
+        links = "".join(f'<a href="/listings/LX-{name}">x</a>' for name in names)
+        return run, 1, skip, dt.datetime(2026, 3, 2, 9), 200, f"<html>{links}</html>"
+
+    pages = {20260302: [(0, "a"), (20,)], 20260303: [(0, "a"), (10, "b"), (20,)], 20260304: [(0, "b"), (10,)]}
+    runs = [(run, dt.datetime(2026, 3, 2 + place), None, "v") for place, run in enumerate(pages)]
+    runs = spark.createDataFrame(runs, CRAWL_RUNS)
+    details = spark.createDataFrame(
+        [(run, f"https://rentals.example.test/listings/LX-{one}", dt.datetime(2026, 3, 2, 9), 200, "<p>x</p>")
+         for run in pages for one in "ab"], LISTING_PAGES)
+    details.coalesce(1).write.parquet(f"{scratch_dir}/details")
+    saved = spark.createDataFrame([], LIVE), spark.createDataFrame([], LOST)
+    found = []
+    for name, arrivals in {"at-once": [list(pages)], "run-by-run": [[run] for run in pages], "late": [[20260304], [20260303], [20260302]]}.items():
+        source = f"{scratch_dir}/{name}/pages"
+        for some in arrivals:
+            rows = [page(run, *one) for run in some for one in pages[run]]
+            spark.createDataFrame(rows, SEARCH_PAGES).coalesce(1).write.mode("append").parquet(source)
+            state = streams.lifecycle_stream(spark, source, f"{scratch_dir}/details", f"{scratch_dir}/{name}/life", runs, *saved)
+            feed = streams.listing_change_feed(spark, source, f"{scratch_dir}/{name}/feed")
+        found.append((sorted(map(tuple, state.collect())), sorted(map(tuple, feed.collect()))))
+    assert found[0] == found[1] == found[2]
+    assert [(run, url[-1], event) for run, url, event in found[0][1]] == [
+        (20260303, "a", "appeared"), (20260303, "b", "appeared"), (20260304, "a", "gone")
+    ]
