@@ -32,8 +32,12 @@ BLOCK_IDS = 1 << 20
 # Bytes of text that a task encodes.
 TASK_BYTES = 1 << 26
 
+# Most tasks that write; beyond them each takes more text. Their totals are a table
+# of at most so many rows, which is why it may be broadcast.
+MOST_TASKS = 1 << 20
+
 # Words a worker remembers before it starts afresh; this bounds memory only.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 22
 
 # Words given to the tokenizer in one call; what it returns takes about a kilobyte for each.
 ENCODED_AT_ONCE = 1 << 13
@@ -41,7 +45,7 @@ ENCODED_AT_ONCE = 1 << 13
 # A pair has to occur so often to be worth a rule, and a round has to replace
 # this share of the symbols to be followed by another.
 MIN_USES = 4
-MIN_GAIN = 1 / 64
+MIN_GAIN = 1 / 32
 
 PAIR_SLOTS = 20
 
@@ -88,11 +92,12 @@ class WordEncoder:
             part = words[first : first + ENCODED_AT_ONCE]
             found.extend(one.ids for one in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
         at = np.searchsorted(self.known, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)
         self.known = np.insert(self.known, at, hashes)
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
+        self.ids = np.concatenate((self.ids, ids))
 
 
 @lru_cache(maxsize=1)
@@ -214,11 +219,11 @@ def write_token_files(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = ["doc_id", F.xxhash64("text")]
     # The place of a task among the ranges is the place of its blocks in the corpus.
-    ordered = texts.repartitionByRange(int(size // TASK_BYTES) + 1, *order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(min(int(size // TASK_BYTES) + 1, MOST_TASKS), *order).sortWithinPartitions(*order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(content.value)
-        part, number = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         held, sizes, names, waiting = [], [], [], 0
         for batch in batches:
             for texts in text_slices(batch["text"]):
@@ -228,32 +233,32 @@ def write_token_files(
                 names.append(batch["doc_id"].slice(texts.first, len(bounds) - 1))
                 waiting += len(held[-1])
                 if waiting >= BLOCK_IDS:
-                    yield _block(part, number, held, sizes, names)
-                    held, sizes, names, waiting, number = [], [], [], 0, number + 1
+                    yield _block(part, before, held, sizes, names)
+                    held, sizes, names, waiting, before = [], [], [], 0, before + waiting
         if held:
-            yield _block(part, number, held, sizes, names)
+            yield _block(part, before, held, sizes, names)
 
     columns = ", ".join(f"{name} binary" for name in BUFFERS)
     ordered.mapInArrow(
-        run, f"part int, block int, n_ids long, doc_ids array<{kind}>, doc_sizes array<long>, first long, {columns}"
+        run, f"part int, before long, n_ids long, doc_ids array<{kind}>, doc_sizes array<long>, first long, {columns}"
     ).write.parquet(path)
 
 
-def _block(part: int, number: int, held: list, sizes: list, names: list) -> pa.RecordBatch:
+def _block(part: int, before: int, held: list, sizes: list, names: list) -> pa.RecordBatch:
     ids, doc_ids, doc_sizes = np.concatenate(held), pa.concat_arrays(names), np.concatenate(sizes)
     grammar = compress(ids)
     whole = pa.array([0, len(doc_ids)], pa.int32())
     return pa.RecordBatch.from_arrays(
         [
             pa.array([part], pa.int32()),
-            pa.array([number], pa.int32()),
+            pa.array([before], pa.int64()),
             pa.array([len(ids)], pa.int64()),
             pa.ListArray.from_arrays(whole, doc_ids),
             pa.ListArray.from_arrays(whole, pa.array(doc_sizes, pa.int64())),
             pa.array([grammar.first], pa.int64()),
             *(pa.array([getattr(grammar, name).astype("<u4").tobytes()], pa.binary()) for name in BUFFERS),
         ],
-        names=["part", "block", "n_ids", "doc_ids", "doc_sizes", "first", *BUFFERS],
+        names=["part", "before", "n_ids", "doc_ids", "doc_sizes", "first", *BUFFERS],
     )
 
 
@@ -265,17 +270,11 @@ def stored_grammar(row: dict) -> Grammar:
 def token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The stored blocks with ``start``, the number of ids before each in the whole corpus."""
     blocks = spark.read.parquet(path)
-    sizes = blocks.select("part", "block", "n_ids")
-    # One row for each task that wrote, so this table is small whatever the input's size.
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     ahead = parts.select(
         "part", (F.sum("part_ids").over(Window.orderBy("part")) - F.col("part_ids")).alias("before_part")
     )
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")
-    starts = sizes.withColumn("inside", inside).join(ahead, "part").select(
-        "part", "block", (F.col("before_part") + F.col("inside")).alias("start")
-    )
-    return blocks.join(starts, ["part", "block"])
+    return blocks.join(F.broadcast(ahead), "part").withColumn("start", F.col("before_part") + F.col("before"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
