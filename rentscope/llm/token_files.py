@@ -37,7 +37,7 @@ TASK_BYTES = 1 << 26
 MOST_TASKS = 1 << 20
 
 # Words a worker remembers before it starts afresh; this bounds memory only.
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 21
 
 # Words given to the tokenizer in one call; what it returns takes about a kilobyte for each.
 ENCODED_AT_ONCE = 1 << 13
@@ -86,18 +86,19 @@ class WordEncoder:
     def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
         if not len(hashes):
             return
-        words = [data[first:last].decode() for first, last in zip(starts.tolist(), ends.tolist())]
-        found = []
-        for first in range(0, len(words), ENCODED_AT_ONCE):
-            part = words[first : first + ENCODED_AT_ONCE]
-            found.extend(one.ids for one in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
+        sizes, ids = [], [self.ids]
+        for first in range(0, len(hashes), ENCODED_AT_ONCE):
+            part = slice(first, first + ENCODED_AT_ONCE)
+            words = [data[low:high].decode() for low, high in zip(starts[part].tolist(), ends[part].tolist())]
+            found = [one.ids for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        sizes = np.concatenate(sizes)
         at = np.searchsorted(self.known, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)
         self.known = np.insert(self.known, at, hashes)
-        self.ids = np.concatenate((self.ids, ids))
+        self.ids = np.concatenate(ids)
 
 
 @lru_cache(maxsize=1)

@@ -7,6 +7,7 @@ so no Python string is built per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,15 @@ import pyarrow.compute as pc
 # about 50 bytes for each byte of text. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 21
 
+# glibc keeps freed blocks of up to 32 MB for later use. Work arrays come and go with
+# each slice, so from this size on they are handed back to the system at once.
+RETURNED_BYTES = 1 << 20
+M_MMAP_THRESHOLD = -3
+
+_libc = ctypes.CDLL(None)
+if hasattr(_libc, "mallopt"):
+    _libc.mallopt(M_MMAP_THRESHOLD, RETURNED_BYTES)
+
 _random = np.random.default_rng(20240229)
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
