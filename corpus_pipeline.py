@@ -26,8 +26,9 @@ ROW = "_row_place"
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the place of each row in the stored files."""
-    return docs.select("*", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias(ROW))
+    """``docs`` with the place of each row: a short name of its file, and its number there."""
+    file = F.hex(F.xxhash64("_metadata.file_path"))
+    return docs.select("*", F.concat_ws(":", file, "_metadata.row_index").alias(ROW))
 
 
 def _without(placed: DataFrame, dropped: DataFrame, name: str) -> DataFrame:

@@ -136,25 +136,25 @@ def candidate_texts(
     return out
 
 
-def filter_of(prints: DataFrame) -> np.ndarray:
+def filter_of(prints: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     """One flag for each remainder of a benchmark fingerprint's hash.
 
-    Spark ORs 64 flags at a time, so at most ``FILTER_BITS / 64`` rows reach
+    Spark ORs 64 flags at a time, so at most ``bits / 64`` rows reach
     the driver however many items there are.
     """
-    slot = F.pmod(F.col("hash"), F.lit(FILTER_BITS))
+    slot = F.pmod(F.col("hash"), F.lit(bits))
     words = (
         prints.select(
             F.floor(slot / 64).cast("int").alias("word"),
-            F.expr(f"shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) % 64 AS int))").alias("flag"),
+            F.expr(f"shiftleft(1L, cast(pmod(hash, {bits}) % 64 AS int))").alias("flag"),
         )
         .groupBy("word")
         .agg(F.bit_or("flag").alias("flags"))
         .toPandas()
     )
-    packed = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    packed = np.zeros(bits // 64, dtype=np.int64)
     packed[words["word"].to_numpy(dtype=np.int64)] = words["flags"].to_numpy(dtype=np.int64)
-    return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
+    return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
 
 
 def _shared_words(ours: str, theirs: str) -> F.Column:

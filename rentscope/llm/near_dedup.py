@@ -42,6 +42,9 @@ BLOCK_SETS = 1024
 # Fewest classes of n-grams in a sketch; larger sets have half as many again as n-grams, or more.
 SKETCH_BITS = 512
 
+# Slots of the filter that tells keys of several sets from others.
+KEY_FILTER_BITS = 1 << 26
+
 # Sketches that a task holds.
 TASK_SKETCHES = 1 << 16
 
@@ -179,7 +182,7 @@ def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast
                 sets = list(ngram_sets(texts, words))
                 keys = [fragment_keys(grams, levels) for grams in sets]
                 if known is not None:
-                    keys = [k[known.value[(k & np.uint64(FILTER_BITS - 1)).astype(np.int64)]] for k in keys]
+                    keys = [k[known.value[(k & np.uint64(KEY_FILTER_BITS - 1)).astype(np.int64)]] for k in keys]
                 nodes = np.repeat(_set_keys(sets), [len(k) for k in keys])
                 flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(flat)], names=["node", "key"])
@@ -300,15 +303,8 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     )
     # Most texts are in no family. A filter of fixed size keeps them from being
     # shuffled; it never drops a member, and the join drops what else it lets by.
-    members = filter_of(placed.select(F.xxhash64("first_id").alias("hash")))
-    shared_members = documents.sparkSession.sparkContext.broadcast(members)
-
-    @F.pandas_udf("boolean")
-    def may_be_member(hashes: pd.Series) -> pd.Series:
-        return pd.Series(shared_members.value[hashes.to_numpy(dtype=np.int64) % FILTER_BITS])
-
     # An id may be missing or stand for several texts, so the set has to agree too.
-    documents = _texts_by_set(documents.where(may_be_member(F.xxhash64("doc_id"))), words)
+    documents = _texts_by_set(_possibly_first(documents, placed), words)
     own = documents.join(
         placed, (F.col("set_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     )
@@ -360,16 +356,28 @@ def _links_of_meetings(table: pa.Table, connect: Callable[[np.ndarray], list[tup
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _possibly_first(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``documents`` without most of those that are not the first of a set in ``nodes``."""
+    first = filter_of(nodes.select(F.xxhash64("first_id").alias("hash")))
+    shared = documents.sparkSession.sparkContext.broadcast(first)
+
+    @F.pandas_udf("boolean")
+    def possible(hashes: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[hashes.to_numpy(dtype=np.int64) % FILTER_BITS])
+
+    return documents.where(possible(F.xxhash64("doc_id")))
+
+
 def _candidates(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar sets, and few others."""
     # Few keys are in more than one set. The second pass over the texts makes
     # all keys anew, which costs less than storing them, and shuffles only those
     # that a filter of fixed size takes for shared; the join drops the rest.
-    keys = _keyed_sets(documents, words, percent)
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    flags = documents.sparkSession.sparkContext.broadcast(
-        filter_of(shared.where("first < last").select(F.col("key").alias("hash")))
-    )
+    # One text stands for each set; the few others that get by only add keys to check.
+    documents = _possibly_first(documents, nodes)
+    counted = _keyed_sets(documents, words, percent).groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
+    shared = counted.where("uses > 1").select(F.col("key").alias("hash"))
+    flags = documents.sparkSession.sparkContext.broadcast(filter_of(shared, KEY_FILTER_BITS))
     keys = stage(_keyed_sets(documents, words, percent, flags).distinct(), "shared-keys")
     # Copies share most of their keys, so many keys stand for one and the same group of sets.
     groups = keys.groupBy("key").agg(

@@ -29,6 +29,9 @@ END_ID = 2
 # Ids in a block; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 
+# Blocks in a file. A reader may hold all of them at once.
+FILE_BLOCKS = 8
+
 # Bytes of text that a task encodes.
 TASK_BYTES = 1 << 26
 
@@ -242,7 +245,7 @@ def write_token_files(
     columns = ", ".join(f"{name} binary" for name in BUFFERS)
     ordered.mapInArrow(
         run, f"part int, before long, n_ids long, doc_ids array<{kind}>, doc_sizes array<long>, first long, {columns}"
-    ).write.parquet(path)
+    ).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
 
 
 def _block(part: int, before: int, held: list, sizes: list, names: list) -> pa.RecordBatch:
