@@ -137,7 +137,12 @@ def candidate_texts(
 
 
 def filter_of(prints: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """One flag for each remainder of a benchmark fingerprint's hash.
+    """One flag for each remainder of a benchmark fingerprint's hash."""
+    return np.unpackbits(packed_filter(prints, bits), bitorder="little").view(bool)
+
+
+def packed_filter(prints: DataFrame, bits: int) -> np.ndarray:
+    """The flags of ``filter_of``, eight in a byte.
 
     Spark ORs 64 flags at a time, so at most ``bits / 64`` rows reach
     the driver however many items there are.
@@ -150,11 +155,11 @@ def filter_of(prints: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
         )
         .groupBy("word")
         .agg(F.bit_or("flag").alias("flags"))
-        .toPandas()
+        .toArrow()
     )
     packed = np.zeros(bits // 64, dtype=np.int64)
-    packed[words["word"].to_numpy(dtype=np.int64)] = words["flags"].to_numpy(dtype=np.int64)
-    return np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
+    packed[words["word"].to_numpy()] = words["flags"].to_numpy()
+    return packed.view(np.uint8)
 
 
 def _shared_words(ours: str, theirs: str) -> F.Column:

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.decontaminate import FILTER_BITS, filter_of
+from rentscope.llm.decontaminate import FILTER_BITS, filter_of, packed_filter
 from rentscope.llm.graph import components
 from rentscope.llm.staging import stage
 from rentscope.llm.words import SPACED, mix, ngram_hashes, runs, split_words, text_slices
@@ -45,6 +45,10 @@ SKETCH_BITS = 512
 # Slots of the filter that tells keys of several sets from others.
 KEY_FILTER_BITS = 1 << 26
 
+# Bits of a key that are counted to fill the filter. Keys that agree in them by
+# chance only let more keys by.
+COUNTED_BITS = 40
+
 # Sketches that a task holds.
 TASK_SKETCHES = 1 << 16
 
@@ -172,6 +176,12 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array(keys, dtype=np.uint64).view(np.int64)
 
 
+def flagged(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys a packed filter has a flag for."""
+    slots = (keys & np.uint64(len(packed) * 8 - 1)).astype(np.int64)
+    return (packed[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+
+
 def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast | None = None) -> DataFrame:
     """``node, key`` for each fragment key of each text; with ``known``, only keys that it flags."""
 
@@ -182,7 +192,7 @@ def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast
                 sets = list(ngram_sets(texts, words))
                 keys = [fragment_keys(grams, levels) for grams in sets]
                 if known is not None:
-                    keys = [k[known.value[(k & np.uint64(KEY_FILTER_BITS - 1)).astype(np.int64)]] for k in keys]
+                    keys = [k[flagged(known.value, k)] for k in keys]
                 nodes = np.repeat(_set_keys(sets), [len(k) for k in keys])
                 flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(flat)], names=["node", "key"])
@@ -375,9 +385,10 @@ def _candidates(documents: DataFrame, nodes: DataFrame, words: int, percent: int
     # that a filter of fixed size takes for shared; the join drops the rest.
     # One text stands for each set; the few others that get by only add keys to check.
     documents = _possibly_first(documents, nodes)
-    counted = _keyed_sets(documents, words, percent).groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
-    shared = counted.where("uses > 1").select(F.col("key").alias("hash"))
-    flags = documents.sparkSession.sparkContext.broadcast(filter_of(shared, KEY_FILTER_BITS))
+    short = F.col("key").bitwiseAND(F.lit((1 << COUNTED_BITS) - 1))
+    counted = _keyed_sets(documents, words, percent).groupBy(short.alias("hash")).agg(F.count(F.lit(1)).alias("uses"))
+    shared = counted.where("uses > 1").select("hash")
+    flags = documents.sparkSession.sparkContext.broadcast(packed_filter(shared, KEY_FILTER_BITS))
     keys = stage(_keyed_sets(documents, words, percent, flags).distinct(), "shared-keys")
     # Copies share most of their keys, so many keys stand for one and the same group of sets.
     groups = keys.groupBy("key").agg(
