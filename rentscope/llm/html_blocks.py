@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
+# What stands in a tag after its name. A new tag ends one that was never closed, so
+# each tag is read once, however many are left open.
+INSIDE = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>]|<(?![a-z/!?]))*+"
+
 # Comments, elements without page text, tags and declarations. What is left
 # open at the end of a page runs to its end.
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|noscript|template|iframe|svg|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|[!?][^>]*>)",
+    r"|(script|style|noscript|template|iframe|svg|title|textarea|select|button)\b" + INSIDE + r">.*?(?:</\1\s*>|\Z)"
+    r"|(/?)([a-z][a-z0-9:-]*+)(" + INSIDE + r")>"
+    r"|[!?]" + INSIDE + r">)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -37,10 +42,14 @@ ENDED = {
 }
 
 
+# Elements kept of a path from either end; deeper nesting has no use for a reader.
+PATH_ENDS = 24
+
+
 class Block(NamedTuple):
-    """``path``: names of the elements above, outermost first, with the words of their class, id and role."""
+    """``path``: the elements above, outermost first, each its name and the words of its class, id and role."""
 
-    path: tuple[str, ...]
+    path: tuple[tuple[str, ...], ...]
     text: str
     linked: float
 
@@ -52,13 +61,14 @@ def blocks_of(page: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     state = {"links": 0, "linked": 0}
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                path = tuple(word for _, words in stack for word in words)
-                found.append(Block(path, text, min(state["linked"] / len(text), 1.0)))
+                ends = stack if len(stack) <= 2 * PATH_ENDS else stack[:PATH_ENDS] + stack[-PATH_ENDS:]
+                found.append(Block(tuple(words for _, words in ends), text, min(state["linked"] / len(text), 1.0)))
             parts.clear()
         state["linked"] = 0
 
@@ -81,20 +91,22 @@ def blocks_of(page: str | None) -> list[Block]:
             continue
         close_block()
         if match[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                last, _ = stack.pop()
+                opened[last] -= 1
+                if last == name:
                     break
         elif name not in EMPTY:
             if stack and stack[-1][0] in ENDED:
                 enders = ENDED[stack[-1][0]]
                 if enders is None or name in enders:
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
             words = [name]
             if "=" in match[4]:
                 for values in NAMES.findall(match[4]):
                     words += [f".{word.lower()}" for word in NAME_WORD.findall("".join(values))]
             stack.append((name, tuple(words)))
+            opened[name] += 1
     parts.append(page[at:])
     close_block()
     return found

@@ -13,6 +13,7 @@ anew under other usual names.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,20 +29,25 @@ from rentscope.llm.words import SPACED, Texts, split_words
 # Pages to learn from, and layouts made of their texts.
 TRAINING_PAGES = 200
 MADE_LAYOUTS = 1200
-EPOCHS = 8
+EPOCHS = 12
 
-PATH_SLOTS = 1024
+PATH_SLOTS = 4096
 WORD_SLOTS = 1024
 VECTOR = 16
 MEASURES = 5
 HIDDEN = 16
 
+# Blocks, padding included, and characters of pages that a task works on at once; a
+# longer page is worked on alone.
+GROUP_BLOCKS = 1 << 15
+GROUP_CHARS = 1 << 23
+
 # Usual names of an article's element, and of parts around or inside it that
 # are not its text.
 ARTICLE_NAMES = [
     "article", "main", "main article", "div .content", "div .post .body", "div .entry .content",
     "div .article .body", "section .story", "div .main .content", "div .post", "article div .text",
-    "div .page .content article", "main div .article",
+    "div .page .content article", "main div .article", "div", "div", "div", "div", "div div", "section", "div .text",
 ]
 OTHER_NAMES = [
     "nav", "nav ul", "header nav", "header", "div .menu", "ul .menu", "div .navigation", "div .nav .bar",
@@ -51,10 +57,14 @@ OTHER_NAMES = [
     "div .popup", "div .modal", "form", "form .search", "div .newsletter form", "div .subscribe", "div .login",
     "div .share", "div .social", "section .comments", "div .comments", "div .comment", "div .comment .list",
     "ol .comments", "article .comment", "div .reader .comments", "div .disqus", "div .copyright", "div .toolbar",
+    "div .replies", "div .responses", "div .cta", "div .pagination", "div .recommended",
 ]
 INNER_NAMES = ["h1", "h2", "p", "p", "p", "p", "li", "blockquote", "div", "header h1", "td", "pre", "figcaption"]
 FRAMES = ["html body", "html body div .page", "html body div .wrapper", "html body div .container div .row", "body"]
 
+# Words that sites join to a part's name on an element around the whole page, as in "has-sidebar".
+JOINING_WORDS = [".has", ".with", ".open", ".no", ".layout", ".single", ".page", ".left", ".sticky"]
+
 ARTICLE_TAGS = {"article", "main"}
 OTHER_WORDS = {
     word for name in OTHER_NAMES for word in name.split() if word not in {"div", "ul", "ol", "section", "article", "header"}
@@ -62,34 +72,68 @@ OTHER_WORDS = {
 
 
 def known_label(block: Block) -> float | None:
-    """1 for text that a page marks as its article's, 0 for marked other parts, None if it marks neither."""
-    if OTHER_WORDS & set(block.path):
-        return 0.0
-    return 1.0 if ARTICLE_TAGS & set(block.path) else None
-
+    """1 for text that a page marks as its article's, 0 for marked other parts, None if it marks neither.
 
-def made_layout(texts: list[str], random: np.random.Generator) -> list[tuple[Block, float]]:
-    """Texts laid out as a page: an article with other parts before, inside and after it."""
+    The innermost element that marks anything decides, so what a wrapper is
+    called says nothing about an article inside it.
+    """
+    for element in reversed(block.path):
+        if OTHER_WORDS & set(element):
+            return 0.0
+        if element[0] in ARTICLE_TAGS:
+            return 1.0
+    return None
+
+
+def elements(names: str) -> list[tuple[str, ...]]:
+    """Elements of a path written as in ``FRAMES``."""
+    out: list[tuple[str, ...]] = []
+    for name in names.split():
+        if name.startswith("."):
+            out[-1] += (name,)
+        else:
+            out.append((name,))
+    return out
+
+
+def made_layout(prose: list[str], rest: list[str], random: np.random.Generator) -> list[tuple[Block, float]]:
+    """A page laid out anew: an article with other parts before, inside and after it.
+
+    ``prose`` are texts of articles and ``rest`` those of other parts, which
+    also get some prose, as comments and teasers have. Elements around the
+    page may be called after any part.
+    """
 
     def pick(options: list) -> str:
         return options[random.integers(len(options))]
 
-    frame = pick(FRAMES).split()
-    article = pick(ARTICLE_NAMES).split()
+    def unknown(element: tuple[str, ...]) -> tuple[str, ...]:
+        """The element, at times with a word that means nothing."""
+        return (*element, f".{random.integers(1 << 40):x}") if random.random() < 0.25 else element
 
-    def other(above: list[str]) -> list[tuple[Block, float]]:
-        name = pick(OTHER_NAMES).split()
+    def wrapper(element: tuple[str, ...]) -> tuple[str, ...]:
+        if random.random() < 0.5:
+            return element
+        named = [word for word in pick(OTHER_NAMES).split() if word.startswith(".")] or [".nav"]
+        return (*element, pick(JOINING_WORDS), *named)
+
+    frame = [wrapper(element) for element in elements(pick(FRAMES))]
+    article = [unknown(element) for element in elements(pick(ARTICLE_NAMES))]
+
+    def other(above: list[tuple[str, ...]]) -> list[tuple[Block, float]]:
+        name = elements(pick(OTHER_NAMES))
         linked = float(random.random() < 0.4)
-        inner = pick([["p"], ["li"], ["div"], [], ["ul", "li"], ["h2"]])
-        return [
-            (Block((*above, *name, *inner), pick(texts), linked), 0.0) for _ in range(random.integers(1, 6))
-        ]
+        inner = [unknown(element) for element in elements(pick(["p", "li", "div", "", "ul li", "h2", "div p"]))]
+        texts = prose if random.random() < 0.3 else rest
+        return [(Block((*above, *name, *inner), pick(texts), linked), 0.0) for _ in range(random.integers(1, 6))]
 
     page = []
     for _ in range(random.integers(0, 4)):
         page += other(frame)
+    usual = [unknown(element) for element in elements(pick(INNER_NAMES))]
     for _ in range(random.integers(1, 12)):
-        page.append((Block((*frame, *article, *pick(INNER_NAMES).split()), pick(texts), 0.0), 1.0))
+        inner = usual if random.random() < 0.6 else [unknown(element) for element in elements(pick(INNER_NAMES))]
+        page.append((Block((*frame, *article, *inner), pick(prose), 0.0), 1.0))
         if random.random() < 0.15:
             page += other([*frame, *article])
     for _ in range(random.integers(0, 5)):
@@ -97,11 +141,34 @@ def made_layout(texts: list[str], random: np.random.Generator) -> list[tuple[Blo
     return page
 
 
+def wide_elements(blocks: list[Block]) -> list[int]:
+    """For each block, how many elements around its own hold more than half of the page's text.
+
+    Elements with equal paths count as one, so a block's own element, of which
+    a page may have many, is never wide.
+    """
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.path] += len(block.text)
+    below = Counter()
+    for path, size in sizes.items():
+        for depth in range(1, len(path)):
+            below[path[:depth]] += size
+    half = sum(sizes.values()) / 2
+    wide = {path: sum(below[path[:depth]] > half for depth in range(1, len(path))) for path in sizes}
+    return [wide[block.path] for block in blocks]
+
+
 @lru_cache(maxsize=1 << 16)
-def path_slots(path: tuple[str, ...]) -> list[int]:
-    """Slots of the path's names and of neighbouring names."""
-    pairs = [f"{a}>{b}" for a, b in zip(path, path[1:])]
-    return [zlib.crc32(name.encode()) % PATH_SLOTS for name in (*path, *pairs)] or [0]
+def path_slots(path: tuple[tuple[str, ...], ...], wide: int) -> list[int]:
+    """Slots of the path's names and of neighbouring names.
+
+    The first ``wide`` elements hold most of the page. Their names have slots
+    of their own, since there they mean something else.
+    """
+    names = [f"{'wide ' * (depth < wide)}{word}" for depth, element in enumerate(path) for word in element]
+    pairs = [f"{a}>{b}" for a, b in zip(names, names[1:])]
+    return [zlib.crc32(name.encode()) % PATH_SLOTS for name in (*names, *pairs)] or [0]
 
 
 class BlockReader:
@@ -115,16 +182,17 @@ class BlockReader:
             return random.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
 
         self.weights = {
-            "path": matrix(PATH_SLOTS, VECTOR) * 8,
+            "path": matrix(PATH_SLOTS, VECTOR) * 16,
             "word": matrix(WORD_SLOTS, VECTOR) * 8,
             "ahead": matrix(inputs + HIDDEN + 1, 4 * HIDDEN),
             "back": matrix(inputs + HIDDEN + 1, 4 * HIDDEN),
             "out": matrix(2 * HIDDEN + inputs + 1, 1),
         }
 
-    def inputs(self, blocks: list[Block]) -> dict[str, np.ndarray]:
-        """Slots and measures of blocks; ragged slots are flat with the start of each block."""
-        paths = [path_slots(block.path) for block in blocks]
+    def inputs(self, pages: list[list[Block]]) -> dict[str, np.ndarray]:
+        """Slots and measures of the pages' blocks; ragged slots are flat, with each block's number of them."""
+        paths = [path_slots(block.path, wide) for page in pages for block, wide in zip(page, wide_elements(page))]
+        blocks = [block for page in pages for block in page]
         encoded = [block.text.encode() for block in blocks]
         offsets = np.concatenate(([0], np.cumsum([len(one) for one in encoded]))).astype(np.int64)
         words = split_words(Texts(0, np.frombuffer(b"".join(encoded), np.uint8), offsets), SPACED)
@@ -148,8 +216,14 @@ class BlockReader:
         parts = []
         for name in ("path", "word"):
             sizes = data[f"{name}_sizes"]
-            sums = np.add.reduceat(self.weights[name][data[name]], np.cumsum(sizes) - sizes, axis=0)
-            parts.append(sums / np.sqrt(sizes)[:, None])
+            ends = np.cumsum(sizes)
+            sums = []
+            # A few blocks at a time, since every slot becomes a vector.
+            for first in range(0, len(sizes), 4096):
+                starts = (ends - sizes)[first : first + 4096]
+                slots = data[name][starts[0] : ends[first : first + 4096][-1]]
+                sums.append(np.add.reduceat(self.weights[name][slots], starts - starts[0], axis=0))
+            parts.append(np.concatenate(sums) / np.sqrt(sizes)[:, None])
         return np.hstack([*parts, data["measures"]]).astype(np.float32)
 
     @staticmethod
@@ -193,10 +267,11 @@ class BlockReader:
         for number, name in enumerate(("path", "word")):
             sizes = data[f"{name}_sizes"]
             part = to_vectors[:, number * VECTOR : (number + 1) * VECTOR] / np.sqrt(sizes)[:, None]
-            slots = len(self.weights[name])
-            cell = np.repeat(np.arange(len(sizes)), sizes) * slots + data[name]
-            counts_by_slot = np.bincount(cell, minlength=len(sizes) * slots).reshape(-1, slots)
-            found[name] = counts_by_slot.astype(np.float32).T @ part.astype(np.float32)
+            used, slot = np.unique(data[name], return_inverse=True)
+            cell = np.repeat(np.arange(len(sizes)), sizes) * len(used) + slot
+            uses = np.bincount(cell, minlength=len(sizes) * len(used)).reshape(-1, len(used))
+            found[name] = np.zeros_like(self.weights[name])
+            found[name][used] = uses.astype(np.float32).T @ part.astype(np.float32)
         return found
 
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
@@ -205,9 +280,13 @@ class BlockReader:
         out = [np.zeros(0, dtype=bool)] * len(pages)
         # Pages of like length run together; each step then works for all of them.
         order = [int(i) for i in np.argsort(lengths, kind="stable") if lengths[i]]
-        for first in range(0, len(order), 256):
-            group = order[first : first + 256]
-            data = self.inputs([block for i in group for block in pages[i]])
+        groups: list[list[int]] = []
+        for i in order:
+            if not groups or (len(groups[-1]) + 1) * lengths[i] > GROUP_BLOCKS:
+                groups.append([])
+            groups[-1].append(i)
+        for group in groups:
+            data = self.inputs([pages[i] for i in group])
             chance, _ = self.run(self.vectors(data), lengths[group])
             for i, part in zip(group, np.split(chance >= 0.5, np.cumsum(lengths[group])[:-1])):
                 out[i] = part
@@ -224,7 +303,7 @@ def lstm(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, tuple]:
     driven = inputs @ weights[:width] + weights[-1]
     for step in range(steps):
         gate = driven[step] + states[step] @ weights[width:-1]
-        gate[:, : 3 * hidden] = 1 / (1 + np.exp(-gate[:, : 3 * hidden]))
+        gate[:, : 3 * hidden] = 1 / (1 + np.exp(-np.clip(gate[:, : 3 * hidden], -30, 30)))
         gate[:, 3 * hidden :] = np.tanh(gate[:, 3 * hidden :])
         take, keep, show, new = np.split(gate, 4, axis=1)
         cells[step + 1] = keep * cells[step] + take * new
@@ -268,22 +347,24 @@ def train(pages: list[str], seed: int = 0) -> BlockReader:
     random = np.random.default_rng(seed)
     reader = BlockReader(seed)
     parsed = [found for found in map(blocks_of, pages) if found]
-    texts = [block.text for page in parsed for block in page]
-    if not texts:
+    if not parsed:
         return reader
     examples = [[(block, known_label(block)) for block in page] for page in parsed]
+    texts = [block.text for page in parsed for block in page]
+    prose, rest = ([block.text for page in examples for block, known in page if known == label] for label in (1.0, 0.0))
     examples = [page for page in examples if any(label == 1.0 for _, label in page)]
-    examples += [made_layout(texts, random) for _ in range(MADE_LAYOUTS)]
+    examples += [made_layout(prose or texts, rest or texts, random) for _ in range(MADE_LAYOUTS)]
     random.shuffle(examples)
     groups = []
     for first in range(0, len(examples), 32):
-        flat = [pair for page in examples[first : first + 32] for pair in page]
+        group = examples[first : first + 32]
+        flat = [label for page in group for _, label in page]
         groups.append(
             (
-                reader.inputs([block for block, _ in flat]),
-                np.array([len(page) for page in examples[first : first + 32]]),
-                np.array([label or 0.0 for _, label in flat]),
-                np.array([label is not None for _, label in flat], dtype=float),
+                reader.inputs([[block for block, _ in page] for page in group]),
+                np.array([len(page) for page in group]),
+                np.array([label or 0.0 for label in flat]),
+                np.array([label is not None for label in flat], dtype=float),
             )
         )
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in reader.weights.items()}
@@ -299,6 +380,19 @@ def train(pages: list[str], seed: int = 0) -> BlockReader:
     return reader
 
 
+def page_groups(pages: pa.Array) -> Iterator[list[str | None]]:
+    """Runs of whole pages with about ``GROUP_CHARS`` characters."""
+    group, size = [], 0
+    for page in pages:
+        group.append(page.as_py())
+        size += len(group[-1] or "")
+        if size > GROUP_CHARS or len(group) == 512:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``page_id, url, text, n_chars``: the main text's blocks in page order, one on each line.
 
@@ -318,8 +412,8 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         reader = shared.value
         for batch in batches:
             texts = []
-            for first in range(0, batch.num_rows, 512):
-                parsed = [blocks_of(page) for page in batch.column(2)[first : first + 512].to_pylist()]
+            for group in page_groups(batch.column(2)):
+                parsed = [blocks_of(page) for page in group]
                 for page, chosen in zip(parsed, reader.label(parsed)):
                     texts.append("\n".join(block.text for block, keep in zip(page, chosen) if keep))
             yield pa.RecordBatch.from_arrays(
