@@ -16,15 +16,15 @@ which return only as many links as connect what they hold: pairs are never liste
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.decontaminate import FILTER_BITS, filter_of, packed_filter
+from rentscope.llm.decontaminate import FILTER_BITS, packed_filter
 from rentscope.llm.graph import components
 from rentscope.llm.staging import stage
 from rentscope.llm.words import SPACED, mix, ngram_hashes, runs, split_words, text_slices
@@ -152,12 +152,15 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long, sketch binary")
 
 
-def _texts_by_set(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id, text, set_key``; rows of a task that agree in id and set are given once."""
+def _texts_by_set(documents: DataFrame, words: int, first: Broadcast) -> DataFrame:
+    """``doc_id, text, set_key`` of rows whose id ``first`` flags.
+
+    Rows of a task that agree in id and set are given once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in map(partial(_with_flagged_ids, first), batches):
             sets = [g for texts in text_slices(batch.column(1)) for g in ngram_sets(texts, words)]
             keys = _set_keys(sets)
             new = []
@@ -168,7 +171,7 @@ def _texts_by_set(documents: DataFrame, words: int) -> DataFrame:
             yield found.filter(pa.array(new, pa.bool_()))
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text string, set_key long")
+    return _with_hashed_ids(documents, "doc_id").mapInArrow(run, f"doc_id {kind}, text string, set_key long")
 
 
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -182,12 +185,33 @@ def flagged(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (packed[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
 
 
-def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast | None = None) -> DataFrame:
-    """``node, key`` for each fragment key of each text; with ``known``, only keys that it flags."""
+def _flags_of_first(nodes: DataFrame) -> Broadcast:
+    """A filter of fixed size for the first id of each set in ``nodes``; it lets few others by."""
+    packed = packed_filter(nodes.select(F.xxhash64("first_id").alias("hash")), FILTER_BITS)
+    return nodes.sparkSession.sparkContext.broadcast(packed)
+
+
+def _with_hashed_ids(documents: DataFrame, *more: str) -> DataFrame:
+    return documents.select(*more, "text", F.xxhash64("doc_id").alias("id_hash"))
+
+
+def _with_flagged_ids(first: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows whose ``id_hash``, the last column, has a flag; without that column."""
+    hashes = batch.column("id_hash").to_numpy().view(np.uint64)
+    return batch.filter(pa.array(flagged(first.value, hashes))).drop_columns(["id_hash"])
+
+
+def _keyed_sets(
+    documents: DataFrame, words: int, percent: int, first: Broadcast, known: Broadcast | None = None
+) -> DataFrame:
+    """``node, key`` for each fragment key of each text whose id ``first`` flags.
+
+    With ``known``, only keys that it flags.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(percent)
-        for batch in batches:
+        for batch in map(partial(_with_flagged_ids, first), batches):
             for texts in text_slices(batch.column(0)):
                 sets = list(ngram_sets(texts, words))
                 keys = [fragment_keys(grams, levels) for grams in sets]
@@ -197,7 +221,7 @@ def _keyed_sets(documents: DataFrame, words: int, percent: int, known: Broadcast
                 flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(flat)], names=["node", "key"])
 
-    return documents.select("text").mapInArrow(run, "node long, key long")
+    return _with_hashed_ids(documents).mapInArrow(run, "node long, key long")
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -314,7 +338,7 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     # Most texts are in no family. A filter of fixed size keeps them from being
     # shuffled; it never drops a member, and the join drops what else it lets by.
     # An id may be missing or stand for several texts, so the set has to agree too.
-    documents = _texts_by_set(_possibly_first(documents, placed), words)
+    documents = _texts_by_set(documents, words, _flags_of_first(placed))
     own = documents.join(
         placed, (F.col("set_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     )
@@ -366,30 +390,18 @@ def _links_of_meetings(table: pa.Table, connect: Callable[[np.ndarray], list[tup
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _possibly_first(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``documents`` without most of those that are not the first of a set in ``nodes``."""
-    first = filter_of(nodes.select(F.xxhash64("first_id").alias("hash")))
-    shared = documents.sparkSession.sparkContext.broadcast(first)
-
-    @F.pandas_udf("boolean")
-    def possible(hashes: pd.Series) -> pd.Series:
-        return pd.Series(shared.value[hashes.to_numpy(dtype=np.int64) % FILTER_BITS])
-
-    return documents.where(possible(F.xxhash64("doc_id")))
-
-
 def _candidates(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar sets, and few others."""
     # Few keys are in more than one set. The second pass over the texts makes
     # all keys anew, which costs less than storing them, and shuffles only those
     # that a filter of fixed size takes for shared; the join drops the rest.
     # One text stands for each set; the few others that get by only add keys to check.
-    documents = _possibly_first(documents, nodes)
+    first = _flags_of_first(nodes)
     short = F.col("key").bitwiseAND(F.lit((1 << COUNTED_BITS) - 1))
-    counted = _keyed_sets(documents, words, percent).groupBy(short.alias("hash")).agg(F.count(F.lit(1)).alias("uses"))
+    counted = _keyed_sets(documents, words, percent, first).groupBy(short.alias("hash")).agg(F.count(F.lit(1)).alias("uses"))
     shared = counted.where("uses > 1").select("hash")
     flags = documents.sparkSession.sparkContext.broadcast(packed_filter(shared, KEY_FILTER_BITS))
-    keys = stage(_keyed_sets(documents, words, percent, flags).distinct(), "shared-keys")
+    keys = stage(_keyed_sets(documents, words, percent, first, flags).distinct(), "shared-keys")
     # Copies share most of their keys, so many keys stand for one and the same group of sets.
     groups = keys.groupBy("key").agg(
         F.count(F.lit(1)).alias("members"),
