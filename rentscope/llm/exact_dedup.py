@@ -1,11 +1,10 @@
 """Exact duplicates through a hash index kept in shared files.
 
-Every text gets a 64-bit key. The index holds one entry for each distinct
-text, in buckets by the key's leading bits. While a bucket holds more entries
-than its capacity, the directory doubles: one more bit is used, and overfull
-buckets split. A bucket is a folder of its own, written by the task that owns
-its key range. Texts that share a key are chained under it and told apart by
-their length and 256-bit digest.
+Every text gets a 64-bit key, whose leading bits name its bucket. While a bucket
+holds more keys than its capacity, the directory doubles: one more bit is used,
+and overfull buckets split. One task owns a bucket with its range of keys. It
+chains the texts that share a key, tells them apart by their length and 256-bit
+digest, chooses which copy of each stays, and writes that to the bucket's folder.
 """
 
 from __future__ import annotations
@@ -19,6 +18,12 @@ from rentscope.sources.workspace import new_job_dir
 # Distinct texts in a bucket: about 100 MB of index entries.
 BUCKET_ENTRIES = 1 << 20
 
+# Bits that the directory starts with, so that small tables have several owners too.
+FIRST_DEPTH = 5
+
+# Entries of one text that may reach its bucket; copies are summed up to them before.
+ENTRIES_PER_TEXT = 64
+
 ENTRY = ["text_key", "text_bytes", "text_sha256"]
 
 
@@ -35,7 +40,7 @@ def text_entries(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def bucket_of(key: Column, depth: int) -> Column:
     """The key's ``depth`` leading bits."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(key, 64 - depth)
 
 
 def directory_depth(texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> int:
@@ -45,7 +50,7 @@ def directory_depth(texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> int:
     counted, not entries.
     """
     keys = texts.select("text_key").distinct()
-    depth = 0
+    depth = FIRST_DEPTH
     while depth < 63:
         fullest = keys.groupBy(bucket_of(F.col("text_key"), depth)).count().agg(F.max("count")).first()[0]
         if (fullest or 0) <= capacity:
@@ -57,26 +62,28 @@ def directory_depth(texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> int:
 def build_index(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Write and reread the index: per distinct text the largest doc_id and the number of copies.
 
-    Copies are summed up before anything is shuffled, so a text that a third
-    of all documents share is one entry from each task.
+    Copies are summed up in parts before they reach their bucket, so a text that
+    a third of all documents share brings its owner a few entries.
     """
     session = entries.sparkSession
-    texts = stage(
-        entries.groupBy(*ENTRY).agg(
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(ENTRIES_PER_TEXT))
+    parts = stage(
+        entries.groupBy(*ENTRY, part.alias("part")).agg(
             F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         ),
-        "distinct-texts",
+        "summed-entries",
     )
-    depth = directory_depth(texts, capacity)
-    path = new_job_dir(session, "text-index")
-    (
-        texts.withColumn("bucket", bucket_of(F.col("text_key"), depth))
+    depth = directory_depth(parts, capacity)
+    # Rows lie by bucket already when they are grouped, so the owner does that in place.
+    index = (
+        parts.withColumn("bucket", bucket_of(F.col("text_key"), depth))
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "text_key")
-        .write.partitionBy("bucket")
-        .parquet(path)
+        .groupBy("bucket", *ENTRY)
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     )
-    return session.read.schema(texts.schema).parquet(path)
+    path = new_job_dir(session, "text-index")
+    index.write.partitionBy("bucket").parquet(path)
+    return session.read.schema(index.schema).parquet(path)
 
 
 def find_copies(

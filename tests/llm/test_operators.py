@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm import language_model, repeated_spans
 from rentscope.llm.decontaminate import contamination, drop_contaminated
-from rentscope.llm.exact_dedup import find_copies
+from rentscope.llm.exact_dedup import build_index, find_copies
 from rentscope.llm.language_model import score_documents
 from rentscope.llm.main_text import extract_main_text
 from rentscope.llm.mixing import mix_documents, plan_copies, word_count
@@ -105,6 +105,20 @@ def test_exact_copies_keep_the_largest_id(documents, rows, nothing):
     assert find_copies(nothing).count() == 0
 
 
+def test_bucket_owners_choose_among_chained_texts(spark):
+    # Two made-up texts with one key, and one key in each of 40 other places.
+    rows = [(n, 7, 3, "x" if n % 3 else "y") for n in range(900)]
+    rows += [(1000 + n, (n - 20) << 58, 1, "z") for n in range(40) if n != 20]
+    entries = spark.createDataFrame(rows, "doc_id long, text_key long, text_bytes int, text_sha256 string")
+    for capacity in (1, 1 << 20):
+        index = build_index(entries, capacity).toPandas()
+        chained = index[index["text_key"] == 7].set_index("text_sha256")
+        assert chained["bucket"].nunique() == 1
+        assert chained["keep_id"].to_dict() == {"x": 899, "y": 897}
+        assert chained["group_size"].to_dict() == {"x": 600, "y": 300}
+        assert len(index) == 2 + len({row[1] for row in rows[900:]})
+
+
 def test_mix_reaches_targets_within_the_repeat_limit(spark, nothing):
     rows = [(n, "w " * (5 + n % 7), ["a", "b", "c", None][n % 4] if n > 600 else "a") for n in range(3000)]
     frame = spark.createDataFrame([*rows, (5000, None, "empty")], "doc_id long, text string, source string")
