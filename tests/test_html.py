@@ -1,4 +1,9 @@
-from rentscope.functions.html import Selector, first_text, labelled_cell_value, parse, section_items
+import tracemalloc
+
+import pyarrow as pa
+
+from rentscope.functions.html import Selector, first_text, labelled_cell_value, link_hrefs, page_hrefs, parse
+from rentscope.functions.html import section_items
 from rentscope.operators import pages, search
 
 # A made-up listing page with every field the extractor reads.
@@ -145,3 +150,29 @@ def test_link_resolution(spark):
         "https://rentals.example.test/listings/LX-1?x=1&y=2": "https://rentals.example.test/listings/LX-1?x=1&y=2",
         "/listings/LX-2": "https://rentals.example.test/listings/LX-2",
     }
+
+
+def _python_peak(udf, pages: int) -> int:
+    """Most bytes of Python objects while ``udf`` reads that many made-up pages of 20,000 characters."""
+    html = pa.array([f'{PAGE}<a href="/listings/LX-{n}">x</a><p>{"y" * 20_000}</p>' for n in range(pages)])
+    tracemalloc.start()
+    try:
+        assert len(udf.func(html)) == pages
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_links_does_not_grow_with_the_pages_read_together():
+    assert _python_peak(page_hrefs, 1500) < 2_000_000
+
+
+def test_links_are_those_of_the_whole_document():
+    # Made-up broken markup.
+    for html in (
+        "", "<a", "<a href=/x>1<a href=/y>2", "<A HREF='/x' href='/y'>", "<a href>e</a><a name=n>", "<a href=/x/>",
+        "<script><a href=/no></script><a href='/a&amp;b'>", "<!-- <a href=/no> --><a href=/x", "<![CDATA[<a href=/x>]]>",
+        "<b><a href=/x></b></a></a><area href=/no><br/><a href=/s />", "<title><a href=/t></title><textarea><a href=/u>",
+    ):
+        assert link_hrefs(html) == parse(html).hrefs(), html
+    assert link_hrefs(None) is None
