@@ -3,7 +3,7 @@ import tracemalloc
 import pyarrow as pa
 
 from rentscope.functions.html import Selector, first_text, labelled_cell_value, link_hrefs, page_hrefs, parse
-from rentscope.functions.html import section_items
+from rentscope.functions.html import listing_fields_udf, section_items
 from rentscope.operators import pages, search
 
 # A made-up listing page with every field the extractor reads.
@@ -167,6 +167,10 @@ def test_memory_of_links_does_not_grow_with_the_pages_read_together():
     assert _python_peak(page_hrefs, 1500) < 2_000_000
 
 
+def test_memory_of_listing_fields_does_not_grow_with_the_pages_read_together():
+    assert _python_peak(listing_fields_udf(".addr h1", ".price h1 span", "SqFt", "INCLUDED"), 1500) < 2_000_000
+
+
 def test_links_are_those_of_the_whole_document():
     # Made-up broken markup.
     for html in (
